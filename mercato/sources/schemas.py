@@ -22,47 +22,43 @@ SOURCE_TABLES = (
     "product_category_name_translation",
 )
 
-# Source schemas as Spark DDL.  `lenght` is the exports' own spelling.
-SOURCE_DDL = {
+_S, _I, _L, _D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
+_MONEY, _COORD = T.DecimalType(10, 2), T.DecimalType(12, 8)
+_TS = T.TimestampNTZType()
+
+# Source columns and declared types.  `lenght` is the exports' own spelling.
+SOURCE_COLUMNS = {
     "shop_orders": (
-        "order_id string, customer_id string, order_status string, "
-        "order_purchase_timestamp string, order_approved_at string, "
-        "order_delivered_carrier_date string, order_delivered_customer_date string, "
-        "order_estimated_delivery_date string"
+        ("order_id", _S), ("customer_id", _S), ("order_status", _S), ("order_purchase_timestamp", _S),
+        ("order_approved_at", _S), ("order_delivered_carrier_date", _S),
+        ("order_delivered_customer_date", _S), ("order_estimated_delivery_date", _S),
     ),
     "customers": (
-        "customer_id string, customer_unique_id string, customer_zip_code_prefix string, "
-        "customer_city string, customer_state string"
-    ),
-    "sellers": (
-        "seller_id string, seller_zip_code_prefix string, seller_city string, "
-        "seller_state string"
+        ("customer_id", _S), ("customer_unique_id", _S), ("customer_zip_code_prefix", _S),
+        ("customer_city", _S), ("customer_state", _S),
     ),
+    "sellers": (("seller_id", _S), ("seller_zip_code_prefix", _S), ("seller_city", _S), ("seller_state", _S)),
     "products": (
-        "product_id string, product_category_name string, product_name_lenght int, "
-        "product_description_lenght int, product_photos_qty int, "
-        "product_weight_g decimal(10,2), product_length_cm decimal(10,2), "
-        "product_height_cm decimal(10,2), product_width_cm decimal(10,2)"
-    ),
-    "product_category_name_translation": (
-        "product_category_name string, product_category_name_english string"
+        ("product_id", _S), ("product_category_name", _S), ("product_name_lenght", _I),
+        ("product_description_lenght", _I), ("product_photos_qty", _I), ("product_weight_g", _MONEY),
+        ("product_length_cm", _MONEY), ("product_height_cm", _MONEY), ("product_width_cm", _MONEY),
     ),
+    "product_category_name_translation": (("product_category_name", _S), ("product_category_name_english", _S)),
     "order_items": (
-        "order_id string, order_item_id int, product_id string, seller_id string, "
-        "shipping_limit_date string, price decimal(10,2), freight_value decimal(10,2)"
+        ("order_id", _S), ("order_item_id", _I), ("product_id", _S), ("seller_id", _S),
+        ("shipping_limit_date", _S), ("price", _MONEY), ("freight_value", _MONEY),
     ),
     "order_payments": (
-        "order_id string, payment_sequential int, payment_type string, "
-        "payment_installments int, payment_value decimal(10,2)"
+        ("order_id", _S), ("payment_sequential", _I), ("payment_type", _S), ("payment_installments", _I),
+        ("payment_value", _MONEY),
     ),
     "order_reviews": (
-        "review_id string, order_id string, review_score int, review_comment_title string, "
-        "review_comment_message string, review_creation_date string, "
-        "review_answer_timestamp string"
+        ("review_id", _S), ("order_id", _S), ("review_score", _I), ("review_comment_title", _S),
+        ("review_comment_message", _S), ("review_creation_date", _S), ("review_answer_timestamp", _S),
     ),
     "geolocation": (
-        "geolocation_zip_code_prefix string, geolocation_lat decimal(12,8), "
-        "geolocation_lng decimal(12,8), geolocation_city string, geolocation_state string"
+        ("geolocation_zip_code_prefix", _S), ("geolocation_lat", _COORD), ("geolocation_lng", _COORD),
+        ("geolocation_city", _S), ("geolocation_state", _S),
     ),
 }
 
@@ -79,47 +75,56 @@ TIME_TEXT_COLUMNS = {
     "order_reviews": ("review_creation_date", "review_answer_timestamp"),
 }
 
-ORDERS_ENRICHED_DDL = (
-    "order_id string, customer_id string, order_status string, "
-    "order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
-    "order_estimated_delivery_date timestamp_ntz, delivery_delay_days int, "
-    "customer_state string, customer_city string, payment_value decimal(38,2), "
-    "payment_type string, review_score double"
-)
-
-PRODUCTS_TRANSLATED_DDL = (
-    "product_id string, product_category_name string, "
-    "product_category_name_english string, product_weight_g decimal(10,2)"
-)
+SILVER_COLUMNS = {
+    "orders_enriched": (
+        ("order_id", _S), ("customer_id", _S), ("order_status", _S), ("order_purchase_timestamp", _TS),
+        ("order_delivered_customer_date", _TS), ("order_estimated_delivery_date", _TS),
+        ("delivery_delay_days", _I), ("customer_state", _S), ("customer_city", _S),
+        ("payment_value", T.DecimalType(38, 2)), ("payment_type", _S), ("review_score", _D),
+    ),
+    "products_translated": (
+        ("product_id", _S), ("product_category_name", _S), ("product_category_name_english", _S),
+        ("product_weight_g", _MONEY),
+    ),
+}
 
-GOLD_DDL = {
+GOLD_COLUMNS = {
     "revenue_by_state": (
-        "customer_state string, revenue decimal(38,2), order_count bigint, "
-        "avg_order_value decimal(38,2)"
+        ("customer_state", _S), ("revenue", T.DecimalType(38, 2)), ("order_count", _L),
+        ("avg_order_value", T.DecimalType(38, 2)),
     ),
     "revenue_by_category": (
-        "product_category_name_english string, revenue decimal(38,2), items_sold bigint"
-    ),
-    "delivery_delay_by_state": (
-        "customer_state string, avg_delay_days double, delivered_orders bigint"
+        ("product_category_name_english", _S), ("revenue", T.DecimalType(38, 2)), ("items_sold", _L),
     ),
+    "delivery_delay_by_state": (("customer_state", _S), ("avg_delay_days", _D), ("delivered_orders", _L)),
     "seller_satisfaction": (
-        "seller_id string, seller_state string, avg_score double, review_count bigint, "
-        "order_count bigint"
+        ("seller_id", _S), ("seller_state", _S), ("avg_score", _D), ("review_count", _L), ("order_count", _L),
     ),
 }
 
 # Gold tables in publishing order.
-GOLD_TABLES = tuple(GOLD_DDL)
-SILVER_TABLES = ("orders_enriched", "products_translated")
+GOLD_TABLES = tuple(GOLD_COLUMNS)
+SILVER_TABLES = tuple(SILVER_COLUMNS)
+
 
+def struct_of(columns) -> T.StructType:
+    """A StructType with every field nullable from (name, type) pairs."""
+    return T.StructType([T.StructField(n, t, True) for n, t in columns])
 
-def struct_of(ddl: str) -> T.StructType:
-    """Parse a DDL column list into a StructType with every field nullable."""
-    parsed = T._parse_datatype_string(ddl)
-    return T.StructType([T.StructField(f.name, f.dataType, True) for f in parsed.fields])
+
+def ddl_of(columns) -> str:
+    """Spark DDL column list for (name, type) pairs."""
+    return ", ".join(f"{n} {t.simpleString()}" for n, t in columns)
 
 
 def source_schema(table: str) -> T.StructType:
     """Declared schema of a source table."""
-    return struct_of(SOURCE_DDL[table])
+    return struct_of(SOURCE_COLUMNS[table])
+
+
+def table_schema(table: str) -> T.StructType:
+    """Declared schema of a source, Silver or Gold table."""
+    for group in (SOURCE_COLUMNS, SILVER_COLUMNS, GOLD_COLUMNS):
+        if table in group:
+            return struct_of(group[table])
+    raise KeyError(table)
