@@ -30,8 +30,11 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, name: str = "position"
     return head.select(F.row_number().over(w).alias(name), *df.columns)
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Every row of ``df`` with its 1-based position in ``order``.
+def with_position(
+    df: DataFrame, order: Sequence[Column], name: str = "position", total_as: str | None = None
+) -> DataFrame:
+    """Every row of ``df`` with its 1-based position (a long) in ``order`` (and,
+    with ``total_as``, the table's row count).
 
     ``order`` must be a total order (ties broken down to a key) for positions to
     be repeatable.
@@ -48,10 +51,53 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     )
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
-        "_part", "_first_id", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+        "_part",
+        "_first_id",
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(Window.partitionBy()).alias("_total"),
     )
     # offsets has one row per partition, so broadcasting it is bounded by the
     # partition count whatever the data size.
     joined = stamped.join(F.broadcast(offsets), on="_part", how="inner")
-    position = (F.col("_offset") + F.col("_row_id") - F.col("_first_id") + 1).cast("int")
-    return joined.select(position.alias(name), *df.columns)
+    position = (F.col("_offset") + F.col("_row_id") - F.col("_first_id") + 1).cast("long")
+    extra = [F.col("_total").alias(total_as)] if total_as else []
+    return joined.select(position.alias(name), *df.columns, *extra)
+
+
+def ntile(df: DataFrame, order: Sequence[Column], n: int, name: str) -> DataFrame:
+    """Split rows in ``order`` into ``n`` groups numbered 1..n whose sizes differ by
+    at most one, larger groups first (SQL ``ntile``), without a single-task window."""
+    ranked = with_position(df, order, "_pos", total_as="_total")
+    q = F.floor(F.col("_total") / n)
+    r = F.col("_total") - q * n
+    big = r * (q + 1)
+    group = F.when(F.col("_pos") <= big, F.floor((F.col("_pos") - 1) / (q + 1)) + 1).otherwise(
+        r + F.floor((F.col("_pos") - big - 1) / q) + 1
+    )
+    return ranked.select(*df.columns, group.cast("int").alias(name))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL (``<=>``); the keys appear once."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, on=cond, how=how).drop(*[f"_r_{k}" for k in keys])
+
+
+def dense_rank_within(
+    df: DataFrame, groups: Sequence[str], value: str, descending: bool = True, name: str = "rank"
+) -> DataFrame:
+    """Add the dense rank of ``value`` within each group (NULL values last).
+
+    A window per group would put a whole group -- one state may hold 40% of the
+    sellers -- into one task.  Instead the distinct (group, value) pairs get a
+    global position, each group's first position is subtracted, and the rank is
+    joined back on (group, value)."""
+    values = df.select(*groups, value).distinct()
+    v = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    positioned = with_position(values, [*(F.col(g).asc_nulls_first() for g in groups), v], "_pos")
+    starts = positioned.groupBy(*groups).agg(F.min("_pos").alias("_start"))
+    ranks = join_null_safe(positioned, starts, list(groups)).select(
+        *groups, value, (F.col("_pos") - F.col("_start") + 1).cast("int").alias(name)
+    )
+    return join_null_safe(df, ranks, [*groups, value])

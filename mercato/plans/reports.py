@@ -133,12 +133,14 @@ def top_sellers(sellers: DataFrame, n: int = 10) -> DataFrame:
 
 def sellers_by_score(sellers: DataFrame) -> DataFrame:
     """Every seller-and-state group with its position in the top-sellers order."""
-    return with_position(sellers, seller_order())
+    ranked = with_position(sellers, seller_order())
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def states_by_delay(delay: DataFrame) -> DataFrame:
     """Every customer state from earliest to latest mean delivery."""
-    return with_position(delay, delay_order())
+    ranked = with_position(delay, delay_order())
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 # -- queries over a snapshot folder -------------------------------------------

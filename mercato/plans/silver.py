@@ -114,19 +114,32 @@ def products_translated(products: DataFrame, translation: DataFrame) -> DataFram
     )
 
 
-def delivered_order_multiplicity(orders: DataFrame, customers: DataFrame, status: str = "delivered") -> DataFrame:
-    """Per ``order_id``: how many ``orders_enriched`` rows with exactly ``status``
-    it has (order rows times the customer rows of their customer id, at least 1).
-
-    Marts that count each item once per such row join this instead of the whole
-    Silver table, which keeps payments and reviews out of their plans.
+def delivered_order_multiplicity(
+    orders: DataFrame,
+    customers: DataFrame,
+    status: str | None = "delivered",
+    by: dict | None = None,
+) -> DataFrame:
+    """Per ``order_id`` (and the extra keys in ``by``): how many ``orders_enriched``
+    rows with exactly ``status`` it has -- its order rows times the customer rows
+    of their customer id, at least 1.  ``status=None`` keeps every status.
+
+    ``by`` maps names to expressions over the raw order row (for instance the
+    purchase month); rows where one of them is NULL are dropped.  Marts that
+    count each item once per such row join this instead of the whole Silver
+    table, which keeps payments and reviews out of their plans.
     """
+    by = by or {}
     per_customer = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_customer_rows"))
+    keep = F.col("order_id").isNotNull()
+    if status is not None:
+        keep = keep & (F.col("order_status") == F.lit(status))
+    rows = orders.where(keep).select("order_id", "customer_id", *[c.alias(n) for n, c in by.items()])
+    for n in by:
+        rows = rows.where(F.col(n).isNotNull())
     return (
-        orders.where(F.col("order_id").isNotNull() & (F.col("order_status") == F.lit(status)))
-        .select("order_id", "customer_id")
-        .join(per_customer, on="customer_id", how="left")
-        .groupBy("order_id")
+        rows.join(per_customer, on="customer_id", how="left")
+        .groupBy("order_id", *by)
         .agg(F.sum(F.coalesce(F.col("_customer_rows"), F.lit(1))).alias("multiplicity"))
     )
 
