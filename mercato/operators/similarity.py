@@ -9,36 +9,45 @@ genuinely similar texts rather than everything sharing one common shingle.
 Candidates are checked with the exact Jaccard similarity of their shingle sets,
 so every returned pair meets the threshold.
 
-Everything runs as Spark expressions (``transform``, ``xxhash64``,
-``array_intersect``) and equi-joins on (band, signature); no Python runs per row.
+Words are exploded with their positions and shingles built with ``lead`` over
+each text's words; the MinHash values are then projected hash columns and
+per-text minima of a hash aggregation (generated code, no per-element lambdas),
+and candidates come from an equi-join on (band, signature).  Only texts in a
+candidate pair have their shingle sets gathered, for the exact check.  No Python
+runs per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.session import ensure_checkpoint_dir
 
-def word_shingles(text: Column, size: int = 3) -> Column:
-    """Distinct shingles of ``size`` consecutive words (lower-cased, split on white
-    space); an empty array for texts with fewer words."""
-    words = F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: w != "")
-    n = F.size(words) - size
-    return F.when(
-        n >= 0,
-        F.array_distinct(
-            F.transform(F.sequence(F.lit(0), n), lambda i: F.array_join(F.slice(words, i + 1, size), " "))
-        ),
-    ).otherwise(F.array().cast("array<string>"))
 
+def words_of(text: Column) -> Column:
+    """Lower-cased words of a text, split on (Unicode) white space."""
+    return F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: w != "")
 
-def minhash_signature(shingles: Column, count: int) -> Column:
-    """``count`` MinHash values of a shingle set, one seeded 64-bit hash each."""
 
-    def seeded(k: int):
-        return lambda s: F.xxhash64(F.lit(k), s)
+def text_shingles(texts: DataFrame, size: int = 3) -> DataFrame:
+    """Distinct (doc, shingle) rows from (doc, text): every run of ``size``
+    consecutive words of a text.  Words are exploded with their positions and the
+    following words taken with ``lead`` over each text's own words, so the work
+    per text is linear in its length."""
+    words = texts.select("doc", F.posexplode(words_of(F.col("text"))).alias("_pos", "_w"))
+    order = Window.partitionBy("doc").orderBy("_pos")
+    following = [F.lead("_w", k).over(order) for k in range(1, size)]
+    shingle = F.when(following[-1].isNotNull(), F.concat_ws(" ", F.col("_w"), *following))
+    return words.select("doc", shingle.alias("shingle")).where(F.col("shingle").isNotNull()).distinct()
 
-    return F.array(*[F.array_min(F.transform(shingles, seeded(k))) for k in range(count)])
+
+def minhash_columns(shingle: Column, count: int) -> list[Column]:
+    """``count`` seeded 64-bit hashes of one shingle: the text is hashed once and
+    each seeded hash re-hashes that 64-bit value, a few instructions in generated
+    code."""
+    base = F.xxhash64(shingle)
+    return [F.xxhash64(F.lit(k), base).alias(f"_h{k}") for k in range(count)]
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -56,31 +65,49 @@ def near_duplicate_pairs(
 ) -> DataFrame:
     """Unordered pairs (text_a < text_b) of distinct texts whose shingle sets
     have Jaccard similarity >= ``threshold``: (text_a, text_b, similarity)."""
+    ensure_checkpoint_dir(texts.sparkSession)
+    # each distinct text gets a 128-bit content key, so joins and groupings move
+    # two longs instead of whole texts
     docs = (
         texts.select(F.col(text_col).alias("text"))
         .where(F.col("text").isNotNull())
         .distinct()
-        .select("text", word_shingles(F.col("text"), shingle_size).alias("sh"))
-        .where(F.size("sh") > 0)
+        .select(F.struct(F.xxhash64("text"), F.xxhash64(F.lit("doc"), "text")).alias("doc"), "text")
     )
-    signed = docs.select("text", minhash_signature(F.col("sh"), bands * rows_per_band).alias("mh"))
-    banded = signed.select(
-        "text",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(F.slice("mh", b * rows_per_band + 1, rows_per_band)),
+    shingles = text_shingles(docs, shingle_size).checkpoint(eager=True)
+    hashes = bands * rows_per_band
+    # one row per (doc, shingle): the hashes are plain projected columns and the
+    # per-doc minima a hash aggregation, both inside whole-stage code generation
+    per_shingle = shingles.select("doc", *minhash_columns(F.col("shingle"), hashes))
+    signed = per_shingle.groupBy("doc").agg(*[F.min(f"_h{k}").alias(f"_m{k}") for k in range(hashes)])
+    band_rows = F.array(
+        *[
+            F.struct(
+                F.lit(b).alias("band"),
+                F.xxhash64(*[F.col(f"_m{b * rows_per_band + r}") for r in range(rows_per_band)]).alias("sig"),
             )
-        ).alias("band", "sig"),
+            for b in range(bands)
+        ]
+    )
+    banded = signed.select("doc", F.explode(band_rows).alias("_b")).select("doc", "_b.band", "_b.sig")
+    a = banded.select(F.col("doc").alias("doc_a"), "band", "sig")
+    b = banded.select(F.col("doc").alias("doc_b"), "band", "sig")
+    candidates = a.join(b, on=["band", "sig"]).where(F.col("doc_a") < F.col("doc_b")).select("doc_a", "doc_b").distinct()
+    # shingle sets only for docs that are in some candidate pair
+    involved = candidates.select(F.col("doc_a").alias("doc")).unionByName(candidates.select(F.col("doc_b").alias("doc")))
+    sets = (
+        shingles.join(involved.distinct(), on="doc", how="left_semi")
+        .groupBy("doc")
+        .agg(F.collect_set("shingle").alias("sh"))
+        .join(docs, on="doc")
     )
-    a = banded.select(F.col("text").alias("text_a"), "band", "sig")
-    b = banded.select(F.col("text").alias("text_b"), "band", "sig")
-    candidates = (
-        a.join(b, on=["band", "sig"]).where(F.col("text_a") < F.col("text_b")).select("text_a", "text_b").distinct()
+    sa = sets.select(F.col("doc").alias("doc_a"), F.col("text").alias("text_a"), F.col("sh").alias("sh_a"))
+    sb = sets.select(F.col("doc").alias("doc_b"), F.col("text").alias("text_b"), F.col("sh").alias("sh_b"))
+    pairs = candidates.join(sa, on="doc_a").join(sb, on="doc_b")
+    ordered = F.when(F.col("text_a") < F.col("text_b"), F.struct("text_a", "text_b")).otherwise(
+        F.struct(F.col("text_b").alias("text_a"), F.col("text_a").alias("text_b"))
     )
-    sa = docs.select(F.col("text").alias("text_a"), F.col("sh").alias("sh_a"))
-    sb = docs.select(F.col("text").alias("text_b"), F.col("sh").alias("sh_b"))
-    scored = candidates.join(sa, on="text_a").join(sb, on="text_b").select(
-        "text_a", "text_b", jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity")
+    scored = pairs.select(ordered.alias("_t"), jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity")).select(
+        "_t.text_a", "_t.text_b", "similarity"
     )
     return scored.where(F.col("similarity") >= threshold)

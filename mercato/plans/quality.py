@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +21,7 @@ from mercato.functions.timestamps import is_strict_time_text, parse_time_text
 from mercato.plans.reference_sql import ORDERS_ENRICHED_CTE, PRODUCTS_TRANSLATED_CTE, time_sql
 from mercato.plans.silver import orders_enriched, products_translated
 from mercato.sources.schemas import SOURCE_TABLES, TIME_TEXT_COLUMNS, source_schema
+from mercato.sources.files import try_read_parquet
 from mercato.sources.tables import read_source, read_sources, table_path
 
 log = logging.getLogger(__name__)
@@ -67,13 +67,6 @@ def gate(report: DataFrame, what: str) -> DataFrame:
     return out
 
 
-def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def source_readiness(spark: SparkSession, source_dir: str, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
     """Count the sources; fail the run on any missing or empty one (after logging
     the whole report)."""

@@ -42,6 +42,8 @@ def test_approx_quantiles_within_one_percent_of_rank(spark, sf01):
             got = r[name]
             lo_rank = vals.index(got) + 1
             hi_rank = n - vals[::-1].index(got)
-            # some tie position of the returned value lies within q*n +/- 0.01*n
-            assert hi_rank >= q * n - 0.01 * n - 1e-9 and lo_rank <= q * n + 0.01 * n + 1e-9, (name, got)
+            # some tie position of the returned value lies within q*n +/- 0.01*n; ranks
+            # are whole numbers, so a small group also accepts the nearest rank
+            slack = max(0.01 * n, 1.0)
+            assert hi_rank >= q * n - slack - 1e-9 and lo_rank <= q * n + slack + 1e-9, (name, got)
             assert not math.isnan(got)
