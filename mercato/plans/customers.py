@@ -52,10 +52,10 @@ def _seconds(ts: F.Column) -> F.Column:
     return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
 
 
-def orders_current_version(orders: DataFrame) -> DataFrame:
-    """One row per order id: the version with the most parseable times, then the
-    latest delivery, then the greatest normalised status, then the greatest raw
-    values column by column (NULL last); plus the number of versions."""
+def order_version_key() -> F.Column:
+    """Sort key of an order row version; the greatest key is the current version:
+    most parseable times, latest delivery, greatest normalised status, then the
+    greatest raw values column by column, NULL always losing."""
     times = [parse_time_text(c) for c in TIME_TEXT_COLUMNS["shop_orders"]]
     known = sum((t.isNotNull().cast("int") for t in times), F.lit(0))
     delivered = parse_time_text("order_delivered_customer_date")
@@ -63,10 +63,41 @@ def orders_current_version(orders: DataFrame) -> DataFrame:
     key = [known, delivered.isNotNull(), _seconds(delivered), status.isNotNull(), status]
     for c in ORDER_COLUMNS:
         key += [F.col(c).isNotNull(), F.col(c)]
+    return F.struct(*key)
+
+
+def best_versions(orders: DataFrame) -> DataFrame:
+    """Per order id: (order_id, _v = current version's columns, _key, versions).
+
+    The reduction is associative -- the best of several partial results is
+    their best by ``_key``, versions add up -- so batches can be merged in any
+    cut (see :func:`merge_best_versions`)."""
     payload = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
-    best = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.max_by(payload, F.struct(*key)).alias("_v"), F.count(F.lit(1)).alias("versions")
+    return (
+        orders.where(F.col("order_id").isNotNull())
+        .select("order_id", payload.alias("_v"), order_version_key().alias("_key"))
+        .groupBy("order_id")
+        .agg(F.max_by("_v", "_key").alias("_v"), F.max("_key").alias("_key"), F.count(F.lit(1)).alias("versions"))
+    )
+
+
+def merge_best_versions(*parts: DataFrame) -> DataFrame:
+    """Combine partial :func:`best_versions` results into one."""
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked.groupBy("order_id").agg(
+        F.max_by("_v", "_key").alias("_v"), F.max("_key").alias("_key"), F.sum("versions").cast("long").alias("versions")
     )
+
+
+def orders_current_version(orders: DataFrame) -> DataFrame:
+    """One row per order id: its current version (see :func:`order_version_key`)
+    with the columns unchanged, plus the number of versions the id had."""
+    return unpack_versions(best_versions(orders))
+
+
+def unpack_versions(best: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_v.{c}").alias(c) for c in ORDER_COLUMNS], "versions")
 
 

@@ -81,15 +81,16 @@ def scan(
     """Read a table in ``num_partitions`` parallel ranges of a numeric column.
 
     The column's bounds come from one ``MIN``/``MAX`` query; rows outside them (and
-    NULLs) still land in the first or last range, so no row is lost.
+    NULLs) still land in the first or last range, so no row is lost.  The column
+    name is quoted as Spark's writer quotes it when it creates a table.
     """
     props = connection_properties(spark, url, fetchsize=str(fetch_size))
     bounds = spark.read.jdbc(
         url,
-        f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b",
+        f'(SELECT MIN("{partition_column}") AS lo, MAX("{partition_column}") AS hi FROM {table}) b',
         properties=props,
     ).first()
-    lo, hi = bounds["lo"], bounds["hi"]
+    lo, hi = bounds[0], bounds[1]
     if lo is None:
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(
