@@ -21,6 +21,7 @@ from mercato.functions.timestamps import is_strict_time_text, parse_time_text
 from mercato.plans.reference_sql import ORDERS_ENRICHED_CTE, PRODUCTS_TRANSLATED_CTE, time_sql
 from mercato.plans.silver import orders_enriched, products_translated
 from mercato.sources.schemas import SOURCE_TABLES, TIME_TEXT_COLUMNS, source_schema
+from mercato.session import ensure_checkpoint_dir, new_run_dir
 from mercato.sources.files import try_read_parquet
 from mercato.sources.tables import read_source, read_sources, table_path
 
@@ -346,9 +347,65 @@ def payment_reconciliation(items: DataFrame, payments: DataFrame, tolerance: str
     )
 
 
+ORDER_COLUMNS = tuple(source_schema("shop_orders").fieldNames())
+
+
+def quarantine_reasons(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every order row with the first reason that quarantines it (NULL: clean).
+
+    Reasons, in order: 'null_order_id'; 'conflicting_order_id' (the id has rows
+    that differ in some column -- all of them); 'bad_purchase_time' (the purchase
+    text is not a time); 'unknown_customer' (no customers row has its id);
+    'repeated_row' (an exact copy of a clean row: all but one copy).
+
+    Rows are numbered once (checkpointed), identical rows are grouped to find the
+    one copy that stays, and every other figure is a per-key aggregate joined
+    back on its key, so a key held by a third of all rows is only ever reduced,
+    never gathered.
+    """
+    ensure_checkpoint_dir(orders.sparkSession)
+    stamped = orders.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    distinct_rows = stamped.groupBy(*ORDER_COLUMNS).agg(F.min("_row").alias("_row"))
+    variants = distinct_rows.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_variants")
+    )
+    known = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().withColumn(
+        "_known", F.lit(True)
+    )
+    kept = distinct_rows.select("_row", F.lit(True).alias("_kept"))
+    flagged = (
+        stamped.join(variants, on="order_id", how="left")
+        .join(known, on="customer_id", how="left")
+        .join(kept, on="_row", how="left")
+    )
+    reason = (
+        F.when(F.col("order_id").isNull(), F.lit("null_order_id"))
+        .when(F.col("_variants") > 1, F.lit("conflicting_order_id"))
+        .when(parse_time_text("order_purchase_timestamp").isNull(), F.lit("bad_purchase_time"))
+        .when(F.col("_known").isNull(), F.lit("unknown_customer"))
+        .when(F.col("_kept").isNull(), F.lit("repeated_row"))
+    )
+    return flagged.select(*ORDER_COLUMNS, reason.alias("reason"))
+
+
+def orders_quarantine(orders: DataFrame, customers: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Write the clean orders and the quarantined orders (with their reason) as two
+    tables and return the quarantine.  Together they hold every input row once."""
+    flagged = quarantine_reasons(orders, customers).checkpoint(eager=True)
+    flagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
+    flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    return orders.sparkSession.read.parquet(quarantine_path)
+
+
 # -- queries over a snapshot folder -------------------------------------------
 
 
+def orders_quarantine_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "quarantine")
+    t = read_sources(spark, source_dir, "shop_orders", "customers")
+    return orders_quarantine(t["shop_orders"], t["customers"], f"{root}/orders_clean", f"{root}/orders_quarantine")
+
+
 def _all_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return read_sources(spark, source_dir, *SOURCE_TABLES)
 
@@ -497,3 +554,20 @@ def _profile_sql(table: str) -> str:
 
 NULL_PROFILE_SQL = " UNION ALL ".join(_profile_sql(t) for t in SOURCE_TABLES)
 
+
+ORDERS_QUARANTINE_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM shop_orders),
+v AS (SELECT order_id, count(*) AS n FROM (SELECT DISTINCT * FROM shop_orders) WHERE order_id IS NOT NULL GROUP BY order_id),
+k AS (SELECT DISTINCT customer_id FROM customers WHERE customer_id IS NOT NULL),
+r AS (SELECT s.*, row_number() OVER (PARTITION BY {', '.join(ORDER_COLUMNS)} ORDER BY rid) AS copy FROM s),
+q AS (
+    SELECT {', '.join('r.' + c for c in ORDER_COLUMNS)},
+           CASE WHEN r.order_id IS NULL THEN 'null_order_id'
+                WHEN v.n > 1 THEN 'conflicting_order_id'
+                WHEN {time_sql('r.order_purchase_timestamp')} IS NULL THEN 'bad_purchase_time'
+                WHEN k.customer_id IS NULL THEN 'unknown_customer'
+                WHEN r.copy > 1 THEN 'repeated_row' END AS reason
+    FROM r LEFT JOIN v ON r.order_id = v.order_id LEFT JOIN k ON r.customer_id = k.customer_id
+)
+SELECT * FROM q WHERE reason IS NOT NULL
+"""

@@ -17,6 +17,7 @@ CASES = [
     (quality.referential_integrity_report_query, quality.REFERENTIAL_INTEGRITY_REPORT_SQL),
     (quality.duplicate_key_report_query, quality.DUPLICATE_KEY_REPORT_SQL),
     (quality.null_profile_query, quality.NULL_PROFILE_SQL),
+    (quality.orders_quarantine_query, quality.ORDERS_QUARANTINE_SQL),
 ]
 
 
@@ -30,3 +31,15 @@ def test_matches_reference_sql(spark, request, folder, query, sql):
 def test_readiness_fails_on_missing_table(spark, sf001, tmp_path):
     with pytest.raises(quality.CheckFailed, match="nowhere"):
         quality.source_readiness(spark, sf001, ["shop_orders", "nowhere"])
+
+
+def test_quarantine_and_clean_cover_input(spark, odd_dir, tmp_path):
+    from mercato.operators.checksums import same_multiset
+    from mercato.sources.tables import read_source
+
+    orders = read_source(spark, odd_dir, "shop_orders")
+    customers = read_source(spark, odd_dir, "customers")
+    clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    q = quality.orders_quarantine(orders, customers, clean, quarantine)
+    both = spark.read.parquet(clean).unionByName(q.drop("reason"))
+    assert same_multiset(both, orders)
