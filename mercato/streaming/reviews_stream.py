@@ -57,7 +57,8 @@ def latest_review_from_contributions(contributions: DataFrame) -> DataFrame:
     merged = contributions.groupBy("order_id").agg(
         F.max_by("_r", "_key").alias("_r"), F.sum("reviews").cast("long").alias("reviews")
     )
-    return merged.select(*[F.col(f"_r.{c}").alias(c) for c in REVIEW_COLUMNS], "reviews")
+    ordered = ["order_id"] + [c for c in REVIEW_COLUMNS if c != "order_id"]
+    return merged.select(*[F.col(f"_r.{c}").alias(c) for c in ordered], "reviews")
 
 
 def latest_review_per_order(reviews: DataFrame) -> DataFrame:
