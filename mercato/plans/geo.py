@@ -34,8 +34,9 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
     zip_col = F.col("geolocation_zip_code_prefix")
     means = samples.groupBy(zip_col.alias("zip_code_prefix")).agg(
         F.count(F.lit(1)).alias("samples"),
-        F.avg(lat).cast("double").alias("lat"),
-        F.avg(lng).cast("double").alias("lng"),
+        # exact decimal sums divided once in double (no intermediate rounding)
+        (F.sum(lat).cast("double") / F.count(lat)).alias("lat"),
+        (F.sum(lng).cast("double") / F.count(lng)).alias("lng"),
     )
     per_state = samples.groupBy(zip_col.alias("zip_code_prefix"), "geolocation_state").agg(F.count(F.lit(1)).alias("_n"))
     mode = per_state.groupBy("zip_code_prefix").agg(

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from mercato.operators.ranking import top_n, with_position
 from mercato.plans import gold
-from mercato.sources.schemas import GOLD_TABLES
+from mercato.plans.silver import orders_enriched, products_translated
+from mercato.sources.schemas import GOLD_TABLES, SOURCE_TABLES
+from mercato.sources.tables import read_sources
 
 NOT_AVAILABLE = "N/A"
 
@@ -147,11 +149,16 @@ def states_by_delay(delay: DataFrame) -> DataFrame:
 
 
 def _marts(spark: SparkSession, source_dir: str):
+    """The four marts over one Silver orders plan, so their common scans and
+    shuffles are planned once and reused."""
+    t = read_sources(spark, source_dir, *SOURCE_TABLES)
+    oe = orders_enriched(t["shop_orders"], t["customers"], t["order_payments"], t["order_reviews"])
+    products = products_translated(t["products"], t["product_category_name_translation"])
     return (
-        gold.revenue_by_state_query(spark, source_dir),
-        gold.revenue_by_category_query(spark, source_dir),
-        gold.delivery_delay_by_state_query(spark, source_dir),
-        gold.seller_satisfaction_query(spark, source_dir),
+        gold.revenue_by_state(oe),
+        gold.revenue_by_category(gold.delivered_multiplicity_from_silver(oe), t["order_items"], products),
+        gold.delivery_delay_by_state(oe),
+        gold.seller_satisfaction(oe, t["order_items"], t["sellers"]),
     )
 
 
