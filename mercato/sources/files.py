@@ -75,7 +75,8 @@ def read_csv(
     """Read a CSV export with a header.
 
     With ``table`` the declared schema of that source is applied; with ``infer``
-    Spark infers types instead (zip prefixes then lose leading zeros).  Extra
+    Spark infers types instead (zip prefixes then lose leading zeros); with
+    neither, every column is text.  Extra
     ``null_tokens`` (such as ``NA``) become NULL in text columns.
     """
     if multi_line is None:
@@ -84,7 +85,7 @@ def read_csv(
     if table is not None and not infer:
         df = reader.schema(source_schema(table)).csv(path)
     else:
-        df = reader.option("inferSchema", "true").csv(path)
+        df = reader.option("inferSchema", str(bool(infer)).lower()).csv(path)
     for token in null_tokens:
         df = df.select(
             *[
