@@ -196,6 +196,14 @@ def gold_refresh(spark: SparkSession, wh: Warehouse, on_publish: PublishHook | N
     return spark.createDataFrame(rows, BRONZE_REPORT)
 
 
+def read_gold(spark: SparkSession, wh: Warehouse, from_database: bool = False) -> dict[str, DataFrame]:
+    """The four published Gold tables, from Parquet or from the database copy; a
+    missing table raises, as a dashboard read would fail."""
+    if from_database:
+        return {t: jdbc.read(spark, wh.database_url, wh.db_table("gold", t)) for t in GOLD_TABLES}
+    return {t: spark.read.parquet(wh.path("gold", t)) for t in GOLD_TABLES}
+
+
 def output_validation(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Count the Gold tables as stored; fail on a missing or empty one."""
     stored = {t: try_read_parquet(spark, wh.path("gold", t)) for t in GOLD_TABLES}
