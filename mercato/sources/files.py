@@ -138,6 +138,8 @@ def load_manifest(
     outcomes, failed = [], []
     for entry in manifest:
         try:
+            if not path_exists(spark, entry.path):
+                raise FileNotFoundError(entry.path)
             df = conform(read_csv(spark, entry.path, entry.table), source_schema(entry.table))
             rows = _write_counted(df, f"{target_dir}/{entry.table}.parquet")
             outcomes.append((entry.table, "loaded", rows))
