@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mercato.functions.numbers import guarded_ratio
 from mercato.functions.timestamps import hours_between, parse_time_text
 from mercato.operators.quantiles import approx_quantiles, exact_quantiles
-from mercato.plans.gold import DELIVERED, _lean_orders
+from mercato.plans.gold import DELIVERED, lean_orders_enriched
 from mercato.plans.reference_sql import ORDERS_ENRICHED_CTE, time_sql
 from mercato.sources.tables import read_source, read_sources
 
@@ -97,7 +97,7 @@ def approx_delay_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def late_delivery_rate_by_state_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return late_delivery_rate_by_state(_lean_orders(spark, source_dir, payments=False, reviews=False))
+    return late_delivery_rate_by_state(lean_orders_enriched(spark, source_dir, payments=False, reviews=False))
 
 
 def delivery_stage_durations_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,16 +107,16 @@ def delivery_stage_durations_query(spark: SparkSession, source_dir: str) -> Data
 
 def seller_delivery_performance_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return seller_delivery_performance(
-        _lean_orders(spark, source_dir, payments=False, reviews=False), read_source(spark, source_dir, "order_items")
+        lean_orders_enriched(spark, source_dir, payments=False, reviews=False), read_source(spark, source_dir, "order_items")
     )
 
 
 def delivery_delay_percentiles_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return delivery_delay_percentiles(_lean_orders(spark, source_dir, payments=False, reviews=False))
+    return delivery_delay_percentiles(lean_orders_enriched(spark, source_dir, payments=False, reviews=False))
 
 
 def approx_delay_quantiles_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_delay_quantiles(_lean_orders(spark, source_dir, payments=False, reviews=False))
+    return approx_delay_quantiles(lean_orders_enriched(spark, source_dir, payments=False, reviews=False))
 
 
 # -- reference SQL (DuckDB) ----------------------------------------------------

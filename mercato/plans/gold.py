@@ -148,7 +148,9 @@ def seller_satisfaction(orders: DataFrame, items: DataFrame, sellers: DataFrame)
 # -- queries over a snapshot folder -------------------------------------------
 
 
-def _lean_orders(spark: SparkSession, source_dir: str, payments: bool, reviews: bool) -> DataFrame:
+def lean_orders_enriched(spark: SparkSession, source_dir: str, payments: bool, reviews: bool) -> DataFrame:
+    """Silver orders over a snapshot folder with only the payment and review
+    joins a caller reads (the other columns stay NULL)."""
     t = read_sources(spark, source_dir, "shop_orders", "customers")
     return orders_enriched(
         t["shop_orders"],
@@ -159,19 +161,19 @@ def _lean_orders(spark: SparkSession, source_dir: str, payments: bool, reviews:
 
 
 def revenue_by_state_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue_by_state(_lean_orders(spark, source_dir, payments=True, reviews=False))
+    return revenue_by_state(lean_orders_enriched(spark, source_dir, payments=True, reviews=False))
 
 
 def revenue_by_state_row_count_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue_by_state(_lean_orders(spark, source_dir, payments=True, reviews=False), count_rows=True)
+    return revenue_by_state(lean_orders_enriched(spark, source_dir, payments=True, reviews=False), count_rows=True)
 
 
 def delivery_delay_by_state_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return delivery_delay_by_state(_lean_orders(spark, source_dir, payments=False, reviews=False))
+    return delivery_delay_by_state(lean_orders_enriched(spark, source_dir, payments=False, reviews=False))
 
 
 def delivery_delay_by_state_row_count_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return delivery_delay_by_state(_lean_orders(spark, source_dir, payments=False, reviews=False), count_rows=True)
+    return delivery_delay_by_state(lean_orders_enriched(spark, source_dir, payments=False, reviews=False), count_rows=True)
 
 
 def revenue_by_category_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -187,7 +189,7 @@ def revenue_by_category_query(spark: SparkSession, source_dir: str) -> DataFrame
 
 def seller_satisfaction_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return seller_satisfaction(
-        _lean_orders(spark, source_dir, payments=False, reviews=True),
+        lean_orders_enriched(spark, source_dir, payments=False, reviews=True),
         read_source(spark, source_dir, "order_items"),
         read_source(spark, source_dir, "sellers"),
     )

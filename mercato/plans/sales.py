@@ -17,7 +17,7 @@ from mercato.functions.numbers import guarded_ratio, money
 from mercato.functions.text import clean_city, clean_state
 from mercato.functions.timestamps import month_start, parse_time_text
 from mercato.operators.ranking import dense_rank_within, join_null_safe
-from mercato.plans.gold import DELIVERED, _lean_orders
+from mercato.plans.gold import DELIVERED, lean_orders_enriched
 from mercato.plans.reference_sql import ORDERS_ENRICHED_CTE, PRODUCTS_TRANSLATED_CTE
 from mercato.plans.silver import delivered_order_multiplicity, products_translated
 from mercato.sources.tables import read_source, read_sources
@@ -284,7 +284,7 @@ def _purchase_month() -> dict:
 
 
 def monthly_revenue_by_state_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly_revenue_by_state(_lean_orders(spark, source_dir, payments=True, reviews=False))
+    return monthly_revenue_by_state(lean_orders_enriched(spark, source_dir, payments=True, reviews=False))
 
 
 def monthly_category_revenue_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -294,7 +294,7 @@ def monthly_category_revenue_query(spark: SparkSession, source_dir: str) -> Data
 
 
 def weekday_hour_orders_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return weekday_hour_orders(_lean_orders(spark, source_dir, payments=True, reviews=False))
+    return weekday_hour_orders(lean_orders_enriched(spark, source_dir, payments=True, reviews=False))
 
 
 def payment_type_mix_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -328,7 +328,7 @@ def basket_category_pairs_query(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def city_revenue_normalized_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return city_revenue_normalized(_lean_orders(spark, source_dir, payments=True, reviews=False))
+    return city_revenue_normalized(lean_orders_enriched(spark, source_dir, payments=True, reviews=False))
 
 
 # -- reference SQL (DuckDB) ----------------------------------------------------

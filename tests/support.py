@@ -9,8 +9,6 @@ import os
 
 import duckdb
 
-from mercato.sources.schemas import SOURCE_TABLES
-
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every Parquet table of ``folder`` as a view."""
@@ -22,15 +20,6 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def duck_for_frames(frames: dict) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection over in-memory pandas frames, one view per table."""
-    con = duckdb.connect()
-    for table, pdf in frames.items():
-        con.register(f"_{table}_frame", pdf)
-        con.execute(f'CREATE VIEW "{table}" AS SELECT * FROM "_{table}_frame"')
-    return con
-
-
 def _norm(v, places: int):
     if v is None:
         return None
@@ -68,5 +57,3 @@ def assert_same_rows(spark_df, con, sql: str, places: int = 6):
     for g, w in zip(got, want):
         assert g == w, f"row differs:\n got  {g}\n want {w}"
 
-
-__all__ = ["SOURCE_TABLES", "assert_same_rows", "duck_for", "duck_for_frames", "normalised_rows", "spark_rows"]

@@ -26,10 +26,10 @@ def test_matches_reference_sql(spark, request, folder, query, sql):
 
 
 def test_approx_quantiles_within_one_percent_of_rank(spark, sf01):
-    from mercato.plans.gold import _lean_orders
+    from mercato.plans.gold import lean_orders_enriched
     from pyspark.sql import functions as F
 
-    orders = _lean_orders(spark, sf01, payments=False, reviews=False)
+    orders = lean_orders_enriched(spark, sf01, payments=False, reviews=False)
     rows = orders.where((F.col("order_status") == "delivered") & F.col("delivery_delay_days").isNotNull())
     values = {}
     for r in rows.select("customer_state", "delivery_delay_days").collect():

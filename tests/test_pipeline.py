@@ -87,3 +87,17 @@ def test_write_audit_and_dual_sink(spark, sf001):
     assert len(audit) == 16
     sinks = pipeline.dual_sink_publish_query(spark, sf001).collect()
     assert {r.sink for r in sinks} == {"parquet", "database"} and all(r.equal for r in sinks)
+
+
+def test_bronze_snapshot_copies_sources_exactly(spark, odd_dir, tmp_path):
+    from mercato.sources.schemas import SOURCE_TABLES
+    from mercato.sources.tables import read_source
+
+    wh = Warehouse(str(tmp_path / "bronze"))
+    report = {r.table_name: r.row_count for r in pipeline.bronze_snapshot(spark, lambda t: read_source(spark, odd_dir, t), wh).collect()}
+    for t in SOURCE_TABLES:
+        source = read_source(spark, odd_dir, t)
+        copy = spark.read.parquet(wh.path("bronze", t))
+        assert copy.schema == source.schema
+        assert report[t] == source.count()
+        assert same_multiset(copy, source)
