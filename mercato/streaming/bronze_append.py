@@ -37,8 +37,7 @@ def append_new_files(
         log.info("bronze %s: batch %d appended", table, batch_id)
 
     query = (
-        stream.writeStream.queryName(f"bronze_{table}")
-        .foreachBatch(each_batch)
+        stream.writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", f"{checkpoint_dir}/{table}")
         .trigger(availableNow=True)
         .start()

@@ -61,7 +61,8 @@ def run_incremental(
         publish(everything.drop("batch_id")).write.mode("overwrite").parquet(published_path(out_dir))
         log.info("%s: batch %d published", name, batch_id)
 
-    writer = stream.writeStream.queryName(name).foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    # no fixed query name: two runs of the same job may be active at once
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
