@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -77,9 +78,18 @@ def publish(
     observed = {k: int(v) for k, v in seen.get.items()}
     if observed["rows"] == 0:
         raise EmptyResult(f"{layer}.{table} is empty; the published copies were left as they were")
-    overwrite_parquet(rows_once, wh.path(layer, table))
     if wh.database_url:
-        jdbc.overwrite(rows_once, wh.database_url, wh.db_table(layer, table))
+        # the two sinks read the same checkpointed rows and are written at the
+        # same time, so the database copy does not wait for the Parquet copy
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            writes = [
+                pool.submit(overwrite_parquet, rows_once, wh.path(layer, table)),
+                pool.submit(jdbc.overwrite, rows_once, wh.database_url, wh.db_table(layer, table)),
+            ]
+            for w in writes:
+                w.result()
+    else:
+        overwrite_parquet(rows_once, wh.path(layer, table))
     log.info("published %s.%s: %d rows; %s", layer, table, observed["rows"], rows_once.dtypes)
     if on_publish:
         on_publish(layer, table)
