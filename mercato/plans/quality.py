@@ -172,54 +172,37 @@ NATURAL_KEYS = {
 
 def duplicate_key_report(tables: dict[str, DataFrame], keys: dict[str, Sequence[str]] = NATURAL_KEYS) -> DataFrame:
     """Per table and natural key: rows, rows with a NULL key part, keys on two or
-    more rows, the rows holding them, and exact duplicate rows (NULLs equal)."""
+    more rows, the rows holding them, and exact duplicate rows (NULLs equal).
+
+    Each table is reduced once to its distinct rows with their counts; the key
+    figures are then aggregated from those (a key is part of the row), so every
+    table is scanned and shuffled once."""
     parts = []
     for name, key in keys.items():
         df = tables[name]
         any_null = F.lit(False)
         for k in key:
             any_null = any_null | F.col(k).isNull()
-        per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_null", any_null)
-        key_stats = per_key.agg(
-            F.sum("_n").alias("rows"),
-            F.sum(F.when(F.col("_null"), F.col("_n")).otherwise(0)).alias("null_key_rows"),
-            F.count_if(~F.col("_null") & (F.col("_n") >= 2)).alias("repeated_keys"),
-            F.sum(F.when(~F.col("_null") & (F.col("_n") >= 2), F.col("_n")).otherwise(0)).alias("rows_with_repeated_key"),
-        )
-        dupes = (
-            df.groupBy(*df.columns)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.sum(F.col("_n") - 1).alias("duplicate_rows"))
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        per_key = (
+            per_row.groupBy(*key)
+            .agg(F.sum("_n").alias("_n"), F.sum(F.col("_n") - 1).alias("_dup"))
+            .withColumn("_null", any_null)
         )
+        repeated = ~F.col("_null") & (F.col("_n") >= 2)
         parts.append(
-            key_stats.unionByName(
-                dupes.select(
-                    F.lit(None).cast("long").alias("rows"),
-                    F.lit(None).cast("long").alias("null_key_rows"),
-                    F.lit(None).cast("long").alias("repeated_keys"),
-                    F.lit(None).cast("long").alias("rows_with_repeated_key"),
-                    "duplicate_rows",
-                ),
-                allowMissingColumns=True,
-            ).select(
-                F.lit(name).alias("table_name"),
-                F.lit(",".join(key)).alias("key_columns"),
-                "rows",
-                "null_key_rows",
-                "repeated_keys",
-                "rows_with_repeated_key",
-                "duplicate_rows",
-            )
+            per_key.agg(
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+                F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)).cast("long").alias("null_key_rows"),
+                F.count_if(repeated).cast("long").alias("repeated_keys"),
+                F.coalesce(F.sum(F.when(repeated, F.col("_n"))), F.lit(0)).cast("long").alias("rows_with_repeated_key"),
+                F.coalesce(F.sum("_dup"), F.lit(0)).cast("long").alias("duplicate_rows"),
+            ).select(F.lit(name).alias("table_name"), F.lit(",".join(key)).alias("key_columns"), "*")
         )
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    return stacked.groupBy("table_name", "key_columns").agg(
-        *[
-            F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c)
-            for c in ("rows", "null_key_rows", "repeated_keys", "rows_with_repeated_key", "duplicate_rows")
-        ]
-    )
+    return stacked
 
 
 # (child table, child column, parent table, parent column)
