@@ -71,3 +71,28 @@ def test_near_duplicate_reviews_recall(spark, sf01):
     assert len(got) >= 0.9 * len(want)
     for k, v in got.items():
         assert abs(want[k] - v) < 1e-9
+
+
+def test_near_duplicate_recall_on_edited_copies(spark):
+    import random
+
+    # made-up review texts for the test: a few long messages and edited copies
+    rng = random.Random(5)
+    vocabulary = [f"palavra{i}" for i in range(300)]
+    texts = []
+    for _ in range(12):
+        base = [rng.choice(vocabulary) for _ in range(60)]
+        texts.append(" ".join(base))
+        for _ in range(10):
+            edited = list(base)
+            for _ in range(rng.randint(0, 1)):
+                edited[rng.randrange(len(edited))] = rng.choice(vocabulary)
+            texts.append(" ".join(edited))
+    df = spark.createDataFrame([(t,) for t in texts], "m string")
+    want = _brute_pairs(texts, 0.8)
+    got = {(r.text_a, r.text_b): r.similarity for r in near_duplicate_pairs(df, "m", 0.8).collect()}
+    assert len(want) > 100
+    assert set(got) <= set(want)
+    assert len(got) >= 0.9 * len(want)
+    for k, v in got.items():
+        assert abs(want[k] - v) < 1e-12
