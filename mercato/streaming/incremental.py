@@ -3,19 +3,18 @@
 A stream of raw rows (files arriving in a folder) is processed with
 ``foreachBatch``.  Each micro-batch is reduced to its *contribution*: a small,
 per-key partial aggregate that is associative, so contributions from any batch
-boundaries add up to the same result.  The contribution of batch ``n`` is
-written to ``<out>/contributions/batch_id=<n>``, replacing that folder, so a
-batch replayed after a crash overwrites its own earlier attempt instead of
-adding to it.  Spark's checkpoint records which input files each batch read, so
-a restarted query resumes after the last committed batch and never reads a file
-twice or skips one.
-
-After each batch the published table ``<out>/published`` is rebuilt from all
-contributions with the same batch logic as the static marts, so a late row for
-an old date or order simply changes the affected groups.  (Contributions are
-compact partial aggregates; a long-running deployment compacts them
-periodically, which the same ``publish`` step supports since it only needs the
-union of contributions.)
+boundaries add up to the same result.  The contribution is merged (``combine``)
+with the keyed state left by the previous batch, and the new state of batch
+``n`` is written to ``<out>/state/batch_id=<n>``, replacing that folder: a batch
+replayed after a crash recomputes the same state from the same previous state
+instead of adding to it.  The state holds one row per key, so it grows with the
+keys, not with the number of batches.  Spark's checkpoint records which input
+files each batch read, so a restarted query resumes after the last committed
+batch and never reads a file twice or skips one.
+
+After each batch the published table ``<out>/published`` is rebuilt from the
+state with the same logic as the static marts, so a late row for an old date or
+order simply changes the affected groups.
 """
 
 from __future__ import annotations
@@ -25,16 +24,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.sources.files import try_read_parquet
+from mercato.sources.files import path_exists, try_read_parquet
 
 log = logging.getLogger(__name__)
 
 Contribute = Callable[[DataFrame], DataFrame]
+Combine = Callable[[DataFrame], DataFrame]
 Publish = Callable[[DataFrame], DataFrame]
 
 
-def contributions_path(out_dir: str) -> str:
-    return f"{out_dir}/contributions"
+def state_path(out_dir: str, batch_id: int) -> str:
+    return f"{out_dir}/state/batch_id={batch_id}"
+
+
+def _previous_state(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+    # batches without new files are skipped by the source, so look back to the
+    # latest state written before this batch
+    for earlier in range(batch_id - 1, -1, -1):
+        if path_exists(spark, f"{state_path(out_dir, earlier)}/_SUCCESS"):
+            return spark.read.parquet(state_path(out_dir, earlier))
+    return None
 
 
 def published_path(out_dir: str) -> str:
@@ -44,6 +53,7 @@ def published_path(out_dir: str) -> str:
 def run_incremental(
     stream: DataFrame,
     contribute: Contribute,
+    combine: Combine,
     publish: Publish,
     out_dir: str,
     checkpoint_dir: str,
@@ -56,9 +66,12 @@ def run_incremental(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        contribute(batch).write.mode("overwrite").parquet(f"{contributions_path(out_dir)}/batch_id={batch_id}")
-        everything = spark.read.parquet(contributions_path(out_dir))
-        publish(everything.drop("batch_id")).write.mode("overwrite").parquet(published_path(out_dir))
+        part = contribute(batch)
+        previous = _previous_state(spark, out_dir, batch_id)
+        merged = combine(part if previous is None else previous.unionByName(part))
+        merged.write.mode("overwrite").parquet(state_path(out_dir, batch_id))
+        state = spark.read.parquet(state_path(out_dir, batch_id))
+        publish(state).write.mode("overwrite").parquet(published_path(out_dir))
         log.info("%s: batch %d published", name, batch_id)
 
     # no fixed query name: two runs of the same job may be active at once

@@ -39,13 +39,17 @@ def revenue_contribution(batch: DataFrame, customers: DataFrame, payments: DataF
     )
 
 
+def combine_revenue(contributions: DataFrame) -> DataFrame:
+    """Merge revenue contributions into one row per (customer_state, order_id)."""
+    return contributions.groupBy("customer_state", "order_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("rows").alias("rows")
+    )
+
+
 def revenue_by_state_from_contributions(contributions: DataFrame) -> DataFrame:
     """Revenue by state from any set of contributions: revenue, distinct orders
     and the exact half-away-rounded mean payment per row."""
-    per_order = contributions.groupBy("customer_state", "order_id").agg(
-        F.sum("revenue").alias("revenue"), F.sum("rows").alias("rows")
-    )
-    per_state = per_order.groupBy("customer_state").agg(
+    per_state = combine_revenue(contributions).groupBy("customer_state").agg(
         F.sum("revenue").alias("_total"), F.count(F.lit(1)).alias("order_count"), F.sum("rows").alias("_rows")
     )
     return per_state.select(
@@ -68,6 +72,7 @@ def stream_revenue_by_state(
     run_incremental(
         stream,
         lambda b: revenue_contribution(b, cust, pays),
+        combine_revenue,
         revenue_by_state_from_contributions,
         out_dir,
         checkpoint_dir,
@@ -91,11 +96,15 @@ def daily_contribution(batch: DataFrame) -> DataFrame:
     )
 
 
-def daily_counts_from_contributions(contributions: DataFrame) -> DataFrame:
-    per_order = contributions.groupBy("purchase_date", "order_id").agg(
+def combine_daily(contributions: DataFrame) -> DataFrame:
+    """Merge daily contributions into one row per (purchase_date, order_id)."""
+    return contributions.groupBy("purchase_date", "order_id").agg(
         F.sum("rows").alias("rows"), F.max("delivered").alias("delivered")
     )
-    return per_order.groupBy("purchase_date").agg(
+
+
+def daily_counts_from_contributions(contributions: DataFrame) -> DataFrame:
+    return combine_daily(contributions).groupBy("purchase_date").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("orders"),
         F.count_if("delivered").alias("delivered"),
@@ -111,7 +120,9 @@ def stream_daily_counts(spark, orders_folder: str, out_dir: str, checkpoint_dir:
     """Daily rows, orders and delivered orders by purchase date, late rows for
     any earlier date included; resumes from ``checkpoint_dir``."""
     stream = file_stream(spark, orders_folder, source_schema("shop_orders"))
-    run_incremental(stream, daily_contribution, daily_counts_from_contributions, out_dir, checkpoint_dir, "orders_daily_counts")
+    run_incremental(
+        stream, daily_contribution, combine_daily, daily_counts_from_contributions, out_dir, checkpoint_dir, "orders_daily_counts"
+    )
     return read_published(spark, out_dir)
 
 

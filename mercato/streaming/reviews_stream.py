@@ -53,10 +53,15 @@ def latest_review_contribution(reviews: DataFrame) -> DataFrame:
     )
 
 
-def latest_review_from_contributions(contributions: DataFrame) -> DataFrame:
-    merged = contributions.groupBy("order_id").agg(
-        F.max_by("_r", "_key").alias("_r"), F.sum("reviews").cast("long").alias("reviews")
+def combine_latest_reviews(contributions: DataFrame) -> DataFrame:
+    """Merge contributions into one row per order id (best review, its key, rows)."""
+    return contributions.groupBy("order_id").agg(
+        F.max_by("_r", "_key").alias("_r"), F.max("_key").alias("_key"), F.sum("reviews").cast("long").alias("reviews")
     )
+
+
+def latest_review_from_contributions(contributions: DataFrame) -> DataFrame:
+    merged = combine_latest_reviews(contributions)
     ordered = ["order_id"] + [c for c in REVIEW_COLUMNS if c != "order_id"]
     return merged.select(*[F.col(f"_r.{c}").alias(c) for c in ordered], "reviews")
 
@@ -71,7 +76,13 @@ def stream_latest_reviews(spark: SparkSession, reviews_folder: str, out_dir: str
     ``checkpoint_dir``."""
     stream = file_stream(spark, reviews_folder, source_schema("order_reviews"))
     run_incremental(
-        stream, latest_review_contribution, latest_review_from_contributions, out_dir, checkpoint_dir, "latest_reviews"
+        stream,
+        latest_review_contribution,
+        combine_latest_reviews,
+        latest_review_from_contributions,
+        out_dir,
+        checkpoint_dir,
+        "latest_reviews",
     )
     return read_published(spark, out_dir)
 
@@ -83,6 +94,13 @@ def score_contribution(reviews: DataFrame) -> DataFrame:
     )
 
 
+def combine_scores(contributions: DataFrame) -> DataFrame:
+    """Merge score contributions into one row per order id."""
+    return contributions.groupBy("order_id").agg(
+        F.sum("score_sum").cast("long").alias("score_sum"), F.sum("score_rows").cast("long").alias("score_rows")
+    )
+
+
 def seller_satisfaction_from_scores(
     scores: DataFrame, orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame
 ) -> DataFrame:
@@ -112,6 +130,7 @@ def stream_seller_satisfaction(
     run_incremental(
         stream,
         score_contribution,
+        combine_scores,
         lambda c: seller_satisfaction_from_scores(c, *fixed),
         out_dir,
         checkpoint_dir,
