@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators.checksums import same_multiset
-from mercato.plans import gold, pipeline
-from mercato.plans.pipeline import EmptyResult, Warehouse
+from mercato.plans import gold, refresh
+from mercato.plans.refresh import EmptyResult, Warehouse
 from mercato.sources import jdbc
 from tests.support import assert_same_rows, duck_for
 
@@ -20,7 +20,7 @@ def _wh(tmp_path, name="wh"):
 
 def test_full_refresh_publishes_fifteen_tables(spark, sf001, tmp_path):
     wh = _wh(tmp_path)
-    report = {(r.layer, r.table_name): r.row_count for r in pipeline.full_refresh(spark, sf001, wh).collect()}
+    report = {(r.layer, r.table_name): r.row_count for r in refresh.full_refresh(spark, sf001, wh).collect()}
     assert len(report) == 15 and all(v > 0 for v in report.values())
     con = duck_for(sf001)
     assert_same_rows(spark.read.parquet(wh.path("gold", "revenue_by_state")), con, gold.REVENUE_BY_STATE_SQL)
@@ -30,16 +30,16 @@ def test_full_refresh_publishes_fifteen_tables(spark, sf001, tmp_path):
     db = jdbc.read(spark, wh.database_url, wh.db_table("gold", "delivery_delay_by_state"))
     assert same_multiset(spark.read.parquet(wh.path("gold", "delivery_delay_by_state")), db)
     # a rerun without resumption gives the same tables
-    before = {k: v.collect() for k, v in pipeline.published_tables(spark, wh).items()}
-    pipeline.full_refresh(spark, sf001, wh, resume=False)
-    after = pipeline.published_tables(spark, wh)
+    before = {k: v.collect() for k, v in refresh.published_tables(spark, wh).items()}
+    refresh.full_refresh(spark, sf001, wh, resume=False)
+    after = refresh.published_tables(spark, wh)
     for k, rows in before.items():
         assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, after[k].collect()), key=str), k
 
 
 def test_stopped_refresh_resumes_to_clean_result(spark, sf001, tmp_path):
     clean = _wh(tmp_path, "clean")
-    pipeline.full_refresh(spark, sf001, clean)
+    refresh.full_refresh(spark, sf001, clean)
     wh = _wh(tmp_path, "stopped")
 
     class Stop(Exception):
@@ -57,35 +57,35 @@ def test_stopped_refresh_resumes_to_clean_result(spark, sf001, tmp_path):
         return hook
 
     with pytest.raises(Stop):
-        pipeline.full_refresh(spark, sf001, wh, on_publish=stop_at("silver", 1))
+        refresh.full_refresh(spark, sf001, wh, on_publish=stop_at("silver", 1))
     with pytest.raises(Stop):
-        pipeline.full_refresh(spark, sf001, wh, on_publish=stop_at("gold", 2))
-    pipeline.full_refresh(spark, sf001, wh)
-    ref = pipeline.published_tables(spark, clean)
-    for key, df in pipeline.published_tables(spark, wh).items():
+        refresh.full_refresh(spark, sf001, wh, on_publish=stop_at("gold", 2))
+    refresh.full_refresh(spark, sf001, wh)
+    ref = refresh.published_tables(spark, clean)
+    for key, df in refresh.published_tables(spark, wh).items():
         assert same_multiset(df, ref[key]), key
 
 
 def test_empty_result_leaves_old_copy(spark, tmp_path):
     wh = Warehouse(str(tmp_path / "w"))
-    pipeline.publish(spark.range(3), wh, "gold", "t")
+    refresh.publish(spark.range(3), wh, "gold", "t")
     with pytest.raises(EmptyResult):
-        pipeline.publish(spark.range(3).where(F.col("id") < 0), wh, "gold", "t")
+        refresh.publish(spark.range(3).where(F.col("id") < 0), wh, "gold", "t")
     assert spark.read.parquet(wh.path("gold", "t")).count() == 3
 
 
 def test_validation_fails_on_missing_gold(spark, tmp_path):
-    with pytest.raises(pipeline.CheckFailed):
-        pipeline.output_validation(spark, Warehouse(str(tmp_path / "none")))
+    with pytest.raises(refresh.CheckFailed):
+        refresh.output_validation(spark, Warehouse(str(tmp_path / "none")))
 
 
 def test_write_audit_and_dual_sink(spark, sf001):
-    audit = pipeline.write_audit_query(spark, sf001).collect()
+    audit = refresh.write_audit_query(spark, sf001).collect()
     types = {(r.table_name, r.column_name): r.data_type for r in audit}
     assert types[("orders_enriched", "order_purchase_timestamp")] == "timestamp_ntz"
     assert types[("orders_enriched", "payment_value")] == "decimal(38,2)"
     assert len(audit) == 16
-    sinks = pipeline.dual_sink_publish_query(spark, sf001).collect()
+    sinks = refresh.dual_sink_publish_query(spark, sf001).collect()
     assert {r.sink for r in sinks} == {"parquet", "database"} and all(r.equal for r in sinks)
 
 
@@ -94,7 +94,7 @@ def test_bronze_snapshot_copies_sources_exactly(spark, odd_dir, tmp_path):
     from mercato.sources.tables import read_source
 
     wh = Warehouse(str(tmp_path / "bronze"))
-    report = {r.table_name: r.row_count for r in pipeline.bronze_snapshot(spark, lambda t: read_source(spark, odd_dir, t), wh).collect()}
+    report = {r.table_name: r.row_count for r in refresh.bronze_snapshot(spark, lambda t: read_source(spark, odd_dir, t), wh).collect()}
     for t in SOURCE_TABLES:
         source = read_source(spark, odd_dir, t)
         copy = spark.read.parquet(wh.path("bronze", t))
