@@ -1,12 +1,12 @@
-"""Connected components of a bipartite graph of nodes and shared links.
-
-Nodes are joined when they share a link value (a person, a review id, ...), and
-transitively.  Labels propagate as minima: every link takes the smallest label
-of its nodes, every node the smallest label of its links, until nothing changes.
-Both steps are ``groupBy`` minima with partial aggregation, so a link shared by a
-huge number of nodes costs one partial row per task, and no pair of nodes is
-ever materialised.  Each round is checkpointed into the shared folder, which
-cuts the growing lineage and makes a lost executor cost one round at most.
+"""Connected components by star contraction.
+
+Every step replaces the edges of a node by edges to its smallest neighbour, in
+turn for its larger and its smaller neighbours.  Components shrink to stars
+around their smallest node in a number of steps that grows with the logarithm of
+the longest path, so chains of any length settle quickly and no limit is needed.
+Minima are partial aggregates, so a node with very many neighbours costs one row
+per task, and pairs of neighbours are never listed.  Each step is checkpointed in
+the shared folder: a lost executor costs one step at most.
 """
 
 from __future__ import annotations
@@ -21,24 +21,47 @@ from mercato.session import ensure_checkpoint_dir
 log = logging.getLogger(__name__)
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``nodes``: one column ``node``; ``links``: (node, link).  Returns (node,
-    component) with component = the smallest node of the component; nodes without
-    links are their own component."""
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Components of a graph given as two columns of nodes (of one orderable type).
+
+    Returns (node, component) for every node but the smallest of each component;
+    ``component`` is that smallest node.  Edges with a NULL end and loops are ignored.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    a, b = (F.col(f"`{c}`") for c in edges.columns)
+    pairs = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
+    pairs = pairs.distinct().checkpoint(eager=True)
+    before, step = None, 0
+    while True:
+        state = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "component"))).first()
+        if state == before or not state[0]:
+            return pairs
+        before, step = state, step + 1
+        log.info("components step %d: %d edges", step, state[0])
+        both = pairs.union(pairs.select("component", "node"))
+        lowest = both.groupBy("node").agg(F.min("component").alias("_low"))
+        large = (
+            both.where("component > node")
+            .join(lowest, "node")
+            .select(F.col("component").alias("node"), F.least("node", "_low").alias("component"))
+            .distinct()
+        )
+        lowest = large.groupBy("node").agg(F.min("component").alias("_low"))
+        small = large.join(lowest, "node").select(
+            F.explode(F.array("node", "component")).alias("node"), F.col("_low").alias("component")
+        )
+        pairs = small.where("node != component").distinct().checkpoint(eager=True)
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Nodes are joined when they share a link value (a person, a review id, ...),
+    and transitively.  ``nodes``: one column ``node``; ``links``: (node, link).
+    Returns (node, component) with component = the smallest node of the component;
+    nodes without links are their own component."""
     ensure_checkpoint_dir(nodes.sparkSession)
-    edges = links.join(nodes, on="node", how="left_semi").distinct().checkpoint(eager=True)
-    labels = nodes.distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        link_label = edges.join(labels, on="node").groupBy("link").agg(F.min("label").alias("_link_label"))
-        offered = edges.join(link_label, on="link").groupBy("node").agg(F.min("_link_label").alias("_offer"))
-        updated = labels.join(offered, on="node", how="left").select(
-            "node",
-            F.least("label", F.coalesce("_offer", "label")).alias("label"),
-            (F.coalesce(F.col("_offer") < F.col("label"), F.lit(False))).alias("_moved"),
-        ).checkpoint(eager=True)
-        moved = updated.where("_moved").count()
-        labels = updated.drop("_moved")
-        log.info("components round %d: %d labels moved", round_no, moved)
-        if moved == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    shared = links.join(nodes, on="node", how="left_semi").distinct().checkpoint(eager=True)
+    hubs = shared.groupBy("link").agg(F.min("node").alias("_hub"))
+    labels = component_labels(shared.join(hubs, on="link").select("node", "_hub"))
+    return nodes.distinct().join(labels, on="node", how="left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
