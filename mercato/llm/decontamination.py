@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.texts import ALNUM, Block, Words, blocks, ngrams, read_table, within, words
+from mercato.llm.texts import ALNUM, Block, KeyFilter, Words, blocks, ngrams, read_table, within, words
 from mercato.session import ensure_checkpoint_dir
 
 WINDOW = 10
@@ -74,26 +74,14 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         )
 
 
-def _bitmap(shingles: DataFrame) -> np.ndarray:
-    """A fixed-size bitmap of the column ``hash``: at most 2^17 words of 64 bits."""
-    bit = F.shiftrightunsigned("hash", 64 - _FILTER_LOG2)
-    groups = shingles.groupBy(F.shiftright(bit, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - _FILTER_LOG2}) & 63 as int))")).alias("bits")
-    )
-    bitmap = np.zeros(1 << (_FILTER_LOG2 - 6), np.int64)
-    for row in groups.collect():
-        bitmap[row["at"]] = row["bits"]
-    return np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
-
-
-def _matching(found: Words, sizes: list[int], bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First words and hashes of a block's shingles that the bitmap knows."""
+def _matching(found: Words, sizes: list[int], useful: KeyFilter) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of a block's shingles that can matter."""
     starts, hashes = [], []
     for size in sizes:
         at = within(found.first, size)
         if len(at):
             hashed = ngrams(found.hashes, size)[at]
-            known = bitmap[hashed >> np.uint64(64 - _FILTER_LOG2)]
+            known = useful.may_hold(hashed)
             starts.append(at[known])
             hashes.append(hashed[known].view(np.int64))
     if not starts:
@@ -117,7 +105,7 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
     )
     sizes = [r["size"] for r in windows.select("size").distinct().collect()]  # at most SHINGLE sizes
     shingles = windows.select(F.explode("shingles").alias("hash")).distinct()
-    asked = _bitmap(shingles)
+    asked = KeyFilter(shingles, _FILTER_LOG2)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +125,7 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
         .select("rarest.hash", "rarest.offset", "body", "item_id")
         .checkpoint(eager=True)
     )
-    rare = _bitmap(prefixes)
+    rare = KeyFilter(prefixes.select("hash"), _FILTER_LOG2)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

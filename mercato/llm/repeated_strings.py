@@ -17,8 +17,10 @@ identifier inside them, so only anchors travel, each with the run of strings aro
 2. Where a bucket holds different runs, one run of each kind is cut into cells of a few
    starts, and these into single strings, and they meet again in refined buckets.
 
-Buckets are counted by partial sums, so a string that a third of all texts share
-costs a row per task; its occurrences are marked by a join that adaptive execution splits.
+Each step reads the texts again instead of moving them: bitmaps of fixed size tell
+tasks which runs can still matter.  A fuller bitmap lets more runs pass, and changes
+no result.  Buckets are counted by partial sums, so a string that a third of all texts
+share costs a row per task; adaptive execution splits the join that marks its occurrences.
 
 Edge cases: a NULL text is empty; a text shorter than ``length`` loses nothing;
 repeated rows are copies, so all their long strings go; an empty table gives an empty
@@ -27,15 +29,17 @@ result; columns other than the id and the text are ignored.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.texts import _BYTE, blocks, mix, read_table, within
+from mercato.llm.texts import _BYTE, Block, KeyFilter, blocks, mix, read_table, within
 from mercato.session import ensure_checkpoint_dir, new_run_dir
 
 LENGTH = 400
@@ -43,10 +47,10 @@ LENGTH = 400
 #: Starts in a cell of the second step, at most.
 _CELL = 16
 
-#: Up to this many runs (a few MB) are sent to all tasks instead of shuffling texts.
-_BROADCAST_ROWS = 200_000
+#: Bits of the bitmaps that tell tasks which runs can matter (4 MB).
+_FILTER_LOG2 = 25
 
-_RUN = "bucket bigint, kind bigint, id bigint, text_hash bigint, low int, high int, anchor int, known boolean"
+_NAMES = ["bucket", "kind", "key", "id", "text_hash", "low", "high"]
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -97,85 +101,99 @@ class Pointers:
         return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def _first_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+class Runs(NamedTuple):
+    """Runs of neighbouring strings of a block: first and last start and anchor in
+    bytes of the block, the text, and the identifiers of bucket and kind."""
+
+    low: np.ndarray
+    high: np.ndarray
+    anchor: np.ndarray
+    text: np.ndarray
+    bucket: np.ndarray
+    kind: np.ndarray
+
+
+def _first_runs(block: Block, pointers: Pointers) -> Runs:
     """Runs of neighbouring strings that share an anchor."""
-    for batch in batches:
-        ids, hashes = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        for block in blocks(batch.column(2)):
-            start = within(block.limits, length)
-            if not len(start):
-                continue
-            pointers = Pointers(block.data, length)
-            anchor = pointers.anchors()[start]
-            cut = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(start) != 1)) + 1
-            first, last = np.concatenate([[0], cut]), np.concatenate([cut, [len(start)]]) - 1
-            low, high, anchor = start[first], start[last], anchor[first]
-            text = np.searchsorted(block.limits, low, side="right") - 1
-            yield _batch(pointers.grams[anchor], pointers.run(low, high), ids[block.first + text], hashes[block.first + text], low, high, anchor, np.zeros(len(low), bool), block.limits[text])
-
-
-def _batch(bucket, kind, ids, hashes, low, high, anchor, known, base) -> pa.RecordBatch:
-    places = (pa.array((x - base).astype(np.int32)) for x in (low, high, anchor))
-    arrays = [pa.array(bucket.view(np.int64)), pa.array(kind.view(np.int64)), pa.array(ids, pa.int64()), pa.array(hashes, pa.int64()), *places, pa.array(known)]
-    return pa.RecordBatch.from_arrays(arrays, ["bucket", "kind", "id", "text_hash", "low", "high", "anchor", "known"])
-
-
-def _finer_runs(batches: Iterator[pa.RecordBatch], length: int, cell: int) -> Iterator[pa.RecordBatch]:
-    """Cut the runs that come with each text into cells of ``cell`` starts, counted
-    from the anchor.  The bytes that all strings of a cell share name its bucket."""
-    for batch in batches:
-        runs = batch.column(3)
-        rows, counts = runs.flatten(), np.diff(runs.offsets.to_numpy())
-        low, high, anchor, known = (rows.field(i).to_numpy(zero_copy_only=False) for i in range(4))
-        first = np.concatenate([[0], np.cumsum(counts)])
-        ids, hashes = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        for block in blocks(batch.column(2)):
-            if len(block.data) < length:
-                continue
-            pointers = Pointers(block.data, length)
-            own = slice(first[block.first], first[block.first + block.rows])
-            text = np.repeat(np.arange(block.rows), counts[block.first : block.first + block.rows])
-            base = block.limits[text]
-            l, h, a = (x[own].astype(np.int64) + base for x in (low, high, anchor))
-            nearest, farthest = (a - h) // cell, (a - l) // cell
-            cells = farthest - nearest + 1
-            run = np.repeat(np.arange(len(l)), cells)
-            number = nearest[run] + np.arange(len(run)) - np.repeat(np.cumsum(cells) - cells, cells)
-            top = a[run] - number * cell
-            l, h = np.maximum(l[run], top - cell + 1), np.minimum(h[run], top)
-            bucket = mix(pointers.part(top, length - cell + 1) + number.astype(np.uint64) * _B)
-            row = block.first + text[run]
-            yield _batch(bucket, pointers.run(l, h), ids[row], hashes[row], l, h, a[run], known[own][run], base[run])
-
-
-def _meet(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The runs that occur more than once, and one run of each kind from buckets that
-    still hold different runs, not all of them known to be repeated."""
-    kinds = runs.groupBy("bucket", "kind").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "text_hash", "low", "high", "anchor")).alias("one"), F.bool_or("known").alias("known")
-    )
-    repeated = runs.where("not known").join(kinds.where("n > 1").select("bucket", "kind"), ["bucket", "kind"], "left_semi")
-    kinds = kinds.withColumn("known", F.col("known") | (F.col("n") > 1))
-    mixed = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds"), F.bool_and("known").alias("all")).where("kinds > 1 and not all")
-    return repeated.select("id", "text_hash", "low", "high"), kinds.join(mixed, "bucket", "left_semi").select("one.*", "known")
+    start = within(block.limits, pointers.length)
+    anchor = pointers.anchors()[start]
+    cut = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(start) != 1)) + 1
+    low, high = start[np.concatenate([[0], cut])], start[np.append(cut, len(start)) - 1]
+    anchor = anchor[np.concatenate([[0], cut])]
+    text = np.searchsorted(block.limits, low, side="right") - 1
+    return Runs(low, high, anchor, text, pointers.grams[anchor], pointers.run(low, high))
+
+
+def _finer_runs(runs: Runs, pointers: Pointers, cell: int) -> Runs:
+    """Cut runs into cells of ``cell`` starts, counted from the anchor.  The bytes that
+    all strings of a cell share name its bucket."""
+    nearest, farthest = (runs.anchor - runs.high) // cell, (runs.anchor - runs.low) // cell
+    cells = farthest - nearest + 1
+    run = np.repeat(np.arange(len(cells)), cells)
+    number = nearest[run] + np.arange(len(run)) - np.repeat(np.cumsum(cells) - cells, cells)
+    top = runs.anchor[run] - number * cell
+    low, high = np.maximum(runs.low[run], top - cell + 1), np.minimum(runs.high[run], top)
+    bucket = mix(pointers.part(top, pointers.length - cell + 1) + number.astype(np.uint64) * _B)
+    return Runs(low, high, runs.anchor[run], runs.text[run], bucket, pointers.run(low, high))
+
+
+def _read_runs(batch: pa.RecordBatch, length: int, steps: list[tuple[int, KeyFilter]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The runs of a batch of (id, text_hash, text) after some refinements, each given
+    by its cell size and the runs to refine: (bucket, kind, key, id, text_hash, low, high)."""
+    ids, hashes = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+    for block in blocks(batch.column(2)):
+        if not (np.diff(block.limits) >= length).any():
+            continue
+        pointers = Pointers(block.data, length)
+        runs = _first_runs(block, pointers)
+
+        def keys() -> np.ndarray:
+            row = block.first + runs.text
+            place = (runs.low - block.limits[runs.text]).astype(np.uint64)
+            return mix(mix(ids[row].view(np.uint64) * _A + hashes[row].view(np.uint64)) + place * _B)
+
+        for cell, chosen in steps:
+            some = chosen.may_hold(keys())
+            runs = _finer_runs(Runs(*(x[some] for x in runs)), pointers, cell)
+        row, base = block.first + runs.text, block.limits[runs.text]
+        yield runs.bucket.view(np.int64), runs.kind.view(np.int64), keys().view(np.int64), ids[row], hashes[row], runs.low - base, runs.high - base
 
 
 def repeated_runs(docs: DataFrame, length: int, folder: str) -> DataFrame:
     """Starts of repeated strings: (id, text_hash, low, high), from a table of (id,
-    text_hash, text)."""
+    text_hash, text).  Texts are read twice for each step, and never shuffled."""
     spark = docs.sparkSession
-    docs.mapInArrow(lambda b: _first_runs(b, length), _RUN).write.parquet(f"{folder}/runs-0")
-    repeated, rest = _meet(spark.read.parquet(f"{folder}/runs-0"))
-    for step, cell in enumerate((min(_CELL, length - _power(length - length // 25) + 1), 1), start=1):
-        rest = rest.distinct().checkpoint(eager=True)
-        by_text = rest.groupBy("id", "text_hash").agg(F.collect_list(F.struct("low", "high", "anchor", "known")).alias("runs"))
-        if rest.count() <= _BROADCAST_ROWS:
-            by_text = F.broadcast(by_text)
-        texts = docs.join(by_text, ["id", "text_hash"]).select("id", "text_hash", "text", "runs")
-        texts.mapInArrow(lambda b, cell=cell: _finer_runs(b, length, cell), _RUN).write.parquet(f"{folder}/runs-{step}")
-        more, rest = _meet(spark.read.parquet(f"{folder}/runs-{step}"))
-        repeated = repeated.union(more)
-    return repeated
+    steps: list[tuple[int, KeyFilter]] = []
+    found = []
+    cells = (min(_CELL, length - _power(length - length // 25) + 1), 1, None)
+    for number, cell in enumerate(cells):  # the cells into which the runs left over are cut next
+
+        def count(batches: Iterator[pa.RecordBatch], steps: list = list(steps)) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for bucket, *_ in _read_runs(batch, length, steps):
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, np.unique(bucket, return_counts=True))), ["bucket", "n"])
+
+        buckets = docs.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
+        shared = KeyFilter(buckets.where("n > 1").select("bucket"), _FILTER_LOG2)
+
+        def keep(batches: Iterator[pa.RecordBatch], steps: list = list(steps), shared: KeyFilter = shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for columns in _read_runs(batch, length, steps):
+                    some = shared.may_hold(columns[0])
+                    yield pa.RecordBatch.from_arrays([pa.array(c[some]) for c in columns], _NAMES)
+
+        docs.mapInArrow(keep, ", ".join(f"{c} bigint" for c in _NAMES)).write.parquet(f"{folder}/runs-{number}")
+        runs = spark.read.parquet(f"{folder}/runs-{number}")
+        kinds = runs.groupBy("bucket", "kind").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"))
+        kinds.write.parquet(f"{folder}/kinds-{number}")
+        kinds = spark.read.parquet(f"{folder}/kinds-{number}")
+        again = runs.join(kinds.where("n > 1").select("bucket", "kind"), ["bucket", "kind"], "left_semi")
+        found.append(again.select("id", "text_hash", "low", "high"))
+        # Buckets that still hold different runs, not all of them repeated: one run of each kind goes on.
+        mixed = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
+        if cell:
+            steps.append((cell, KeyFilter(kinds.join(mixed, "bucket", "left_semi").select("key"), _FILTER_LOG2)))
+    return functools.reduce(DataFrame.union, found)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.sources.tables import table_path
 
@@ -138,3 +139,22 @@ def within(first: np.ndarray, n: int) -> np.ndarray:
     total = int(counts.sum())
     before = np.concatenate([[0], np.cumsum(counts)[:-1]])
     return np.repeat(first[:-1] - before, counts) + np.arange(total)
+
+
+class KeyFilter:
+    """A bitmap of fixed size that tells tasks which 64-bit keys can matter.  It may
+    hold keys that were never put in, more so the fuller it is, and misses none."""
+
+    def __init__(self, keys: DataFrame, log2: int) -> None:
+        """``keys``: one bigint column of any size; at most ``2 ** (log2 - 6)`` words reach the driver."""
+        key = F.col(keys.columns[0])
+        bit = F.shiftrightunsigned(key, 64 - log2)
+        one = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.bitwiseAND(F.lit(63)).cast("int"))
+        found = keys.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
+        full = np.zeros(1 << (log2 - 6), np.int64)
+        full[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+        self._shift, self._bits = np.uint64(64 - log2), full.view(np.uint8)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        at = keys.view(np.uint64) >> self._shift
+        return (self._bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
