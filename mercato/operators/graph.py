@@ -21,6 +21,14 @@ from mercato.session import ensure_checkpoint_dir
 log = logging.getLogger(__name__)
 
 
+def settled(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a table and count its rows; a small table ends in few partitions, so
+    that later steps don't spread a handful of rows over thousands of tasks."""
+    df = df.checkpoint(eager=True)
+    rows = df.count()
+    return df.coalesce(rows // 100_000 + 1), rows
+
+
 def component_labels(edges: DataFrame) -> DataFrame:
     """Components of a graph given as two columns of nodes (of one orderable type).
 
@@ -30,7 +38,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(edges.sparkSession)
     a, b = (F.col(f"`{c}`") for c in edges.columns)
     pairs = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
-    pairs = pairs.distinct().checkpoint(eager=True)
+    pairs, _ = settled(pairs.distinct())
     before, step = None, 0
     while True:
         state = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "component"))).first()
@@ -44,13 +52,12 @@ def component_labels(edges: DataFrame) -> DataFrame:
             both.where("component > node")
             .join(lowest, "node")
             .select(F.col("component").alias("node"), F.least("node", "_low").alias("component"))
-            .distinct()
         )
         lowest = large.groupBy("node").agg(F.min("component").alias("_low"))
         small = large.join(lowest, "node").select(
             F.explode(F.array("node", "component")).alias("node"), F.col("_low").alias("component")
         )
-        pairs = small.where("node != component").distinct().checkpoint(eager=True)
+        pairs, _ = settled(small.where("node != component").distinct())
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
