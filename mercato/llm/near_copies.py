@@ -33,13 +33,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.texts import NOT_SPACE, Block, blocks, mix, ngrams, read_table, words
-from mercato.operators.graph import component_labels
+from mercato.operators.graph import component_labels, settled
 from mercato.session import ensure_checkpoint_dir, new_run_dir
 
 log = logging.getLogger(__name__)
 
 #: Counters for the frequency of n-grams; more of them tell apart rarer n-grams.
-_COUNTERS_LOG2 = 18
+_COUNTERS_LOG2 = 21
+
+#: Counters that travel in one row.
+_COUNTER_ROW = 1 << 15
 
 #: Up to this many keys (a few MB) are sent to all tasks instead of shuffling texts.
 _BROADCAST_ROWS = 100_000
@@ -68,12 +71,20 @@ def _frequency_levels(docs: DataFrame, ngram: int) -> np.ndarray:
             for block in blocks(batch.column(0)):
                 every = ngrams(words(block, NOT_SPACE).hashes, ngram)
                 total += np.bincount((every >> np.uint64(64 - _COUNTERS_LOG2)).astype(np.int64), minlength=size)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
+        for at in range(0, size if total.any() else 0, _COUNTER_ROW):
+            packed = pa.Codec("zstd", 1).compress(total[at : at + _COUNTER_ROW].astype(np.uint32).tobytes(), asbytes=True)
+            yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([packed], pa.binary())], ["at", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(_COUNTER_ROW, np.int64)
+        for packed in table.column("counts"):
+            total += np.frombuffer(pa.Codec("zstd").decompress(packed.as_py(), 4 * _COUNTER_ROW, asbytes=True), np.uint32)
+        return pa.table({"at": table.column("at")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
     counts = np.zeros(size)
-    for row in docs.select("text").mapInArrow(count, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).collect():
-        counts[row["at"]] = row["n"]
+    schema = "at bigint, counts binary"
+    for row in docs.select("text").mapInArrow(count, schema).groupBy("at").applyInArrow(add, schema).collect():
+        counts[row["at"] : row["at"] + _COUNTER_ROW] = np.frombuffer(row["counts"], np.int64)
     usual = max(1.0, float(np.median(counts)))
     return np.clip(2 * np.log2(np.maximum(counts, 1) / usual), 0, 200).astype(np.uint8)
 
@@ -107,10 +118,10 @@ def _members(docs: DataFrame, ngram: int, percent: int, levels: np.ndarray) -> D
 
 def _linked(pairs: DataFrame, members: DataFrame, docs: DataFrame, ngram: int, percent: int) -> DataFrame:
     """The pairs (a, b) of members whose whole sets are similar enough."""
-    pairs = pairs.checkpoint(eager=True)
+    pairs, _ = settled(pairs)
     asked = pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct().join(members.select("member", "id", "text_hash"), "member")
-    asked = asked.withColumn("id", F.coalesce("id", F.lit(-1))).checkpoint(eager=True)
-    if asked.count() <= _BROADCAST_ROWS:
+    asked, rows = settled(asked.withColumn("id", F.coalesce("id", F.lit(-1))))
+    if rows <= _BROADCAST_ROWS:
         asked = F.broadcast(asked)
     texts = docs.withColumn("id", F.coalesce("id", F.lit(-1))).join(asked, ["id", "text_hash"]).select("member", "text")
 
@@ -158,20 +169,19 @@ def link_copies(docs: DataFrame, ngram: int = 4, percent: int = 85, doc_id: str
     postings = spark.read.parquet(f"{folder}/postings")
     firsts = members.groupBy("group").agg(F.min("member").alias("first"), F.count(F.lit(1)).alias("size"))
 
-    links = _linked(
-        members.join(firsts.where("size > 1"), "group").where("member != first").select(F.col("member").alias("a"), F.col("first").alias("b")),
-        members, docs, ngram, percent,
-    ).checkpoint(eager=True)
+    inside = members.join(firsts.where("size > 1"), "group").where("member != first")
+    links, _ = settled(_linked(inside.select(F.col("member").alias("a"), F.col("first").alias("b")), members, docs, ngram, percent))
 
     possible = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     # Sets of sizes n and m must share so many prefix n-grams for enough in all.
     least_shared = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent)) - _needed(F.greatest("n", "m"), percent) + 1
 
-    step, found = 0, None
+    step, found, last = 0, None, None
     while True:
         labels = members.select("member", "group").join(
             component_labels(links).withColumnRenamed("node", "member"), "member", "left"
-        ).withColumn("component", F.coalesce("component", "member")).checkpoint(eager=True)
+        ).withColumn("component", F.coalesce("component", "member"))
+        labels, _ = settled(labels)
         reach = labels.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         placed = postings.join(reach, "group")
         # The component that holds most groups of an n-gram; its groups need not meet each other.
@@ -185,13 +195,16 @@ def link_copies(docs: DataFrame, ngram: int = 4, percent: int = 85, doc_id: str
             .where("rows < all")
         )
         open_ = placed.join(main, "token").withColumn("inner", F.coalesce((F.col("low") == F.col("high")) & (F.col("low") == F.col("main")), F.lit(False)))
-        open_ = open_.select("token", "group", "n", "inner", "all").checkpoint(eager=True)
+        open_, _ = settled(open_.select("token", "group", "n", "inner", "all"))
         rows, work = open_.agg(F.count(F.lit(1)), F.sum(F.when(~F.col("inner"), F.col("all").cast("double")))).first()
         log.info("near copies, step %d: %d open postings, %s candidate rows", step, rows, work)
-        if not rows or step and (work <= 50 * rows or not found):
+        if not rows or step and (work <= 50 * rows or not found or 2 * work > last):
             break
-        # Each group meets the hub with which it shares most of its open n-grams.
-        hub = open_.groupBy("token").agg(F.min(F.struct(F.xxhash64("group", F.lit(step)), F.col("group"), F.col("n"))).alias("hub"))
+        # An n-gram's hub is the group whose own prefix is most common, as the original of
+        # many edited copies is.  Each group meets the hub with which it shares most.
+        length = F.col("n") - _needed(F.col("n"), percent) + 1
+        central = open_.groupBy("group", "n").agg(F.sum("all").alias("_met")).select("group", (F.col("_met") / length).alias("_central"))
+        hub = open_.join(central, "group").groupBy("token").agg(F.max(F.struct("_central", "group", "n")).alias("hub"))
         near = open_.join(hub, "token").select("group", "n", F.col("hub.group").alias("hub"), F.col("hub.n").alias("m"))
         near = near.where((F.col("group") != F.col("hub")) & possible).groupBy("group", "n", "hub", "m").agg(F.count(F.lit(1)).alias("common"))
         near = near.where(2 * F.col("common") >= least_shared).groupBy("group").agg(F.max(F.struct("common", "hub")).alias("best"))
@@ -200,9 +213,8 @@ def link_copies(docs: DataFrame, ngram: int = 4, percent: int = 85, doc_id: str
         )
         other = labels.select(F.col("member").alias("first"), F.col("component").alias("_component"))
         meet = meet.join(other, "first").where("component != _component").select(F.col("member").alias("a"), F.col("first").alias("b"))
-        new = _linked(meet, members, docs, ngram, percent).checkpoint(eager=True)
-        found, step = new.count(), step + 1
-        links = links.union(new).checkpoint(eager=True)
+        new, found = settled(_linked(meet, members, docs, ngram, percent))
+        links, step, last = links.union(new), step + 1, work
 
     # All remaining candidates: groups that share an n-gram and do not lie in one component.
     right = open_.where("not inner").select("token", F.col("group").alias("other"), F.col("n").alias("m"))
