@@ -67,7 +67,7 @@ def clean_city(text: Column | str) -> Column:
 
 def clean_state(text: Column | str) -> Column:
     """State key: trimmed and upper-cased; empty text becomes NULL."""
-    return empty_as_null(F.upper(squash_spaces(text)))
+    return empty_as_null(F.upper(F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")))
 
 
 def clean_status(text: Column | str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 TIME_TEXT_PATTERN = r"^\s*(\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2})"
 
 # A time text in exactly the export format, two-digit fields, nothing around it.
-STRICT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+STRICT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:

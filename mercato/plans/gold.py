@@ -139,7 +139,8 @@ def seller_satisfaction(orders: DataFrame, items: DataFrame, sellers: DataFrame)
     return joined.select(
         "seller_id",
         "seller_state",
-        F.round(F.col("_score_sum") / F.col("_pairs"), 2).alias("avg_score"),
+        # Nine places first, so that a mean on an exact half always rounds the same way.
+        F.round(F.round(F.col("_score_sum") / F.col("_pairs"), 9), 2).alias("avg_score"),
         (F.col("_pairs") * repeat).cast("long").alias("review_count"),
         F.col("order_count"),
     )

@@ -31,7 +31,7 @@ from mercato.plans.quality import CheckFailed, count_report, gate, source_readin
 from mercato.plans.silver import orders_enriched, products_translated
 from mercato.session import ensure_checkpoint_dir, new_run_dir
 from mercato.sources import jdbc
-from mercato.sources.files import overwrite_parquet, try_read_parquet
+from mercato.sources.files import overwrite_parquet, path_exists, try_read_parquet
 from mercato.sources.schemas import GOLD_TABLES, SILVER_TABLES, SOURCE_TABLES
 from mercato.sources.tables import read_source
 
@@ -98,6 +98,8 @@ def publish(
 
 # -- progress markers -----------------------------------------------------------
 
+FIRST_STEP, LAST_STEP = "source_readiness", "output_validation"
+
 
 def _finished(spark: SparkSession, wh: Warehouse, step: str) -> DataFrame | None:
     return try_read_parquet(spark, wh.marker(step))
@@ -109,6 +111,15 @@ def _finish(spark: SparkSession, wh: Warehouse, step: str, report: DataFrame) ->
     return spark.read.parquet(wh.marker(step))
 
 
+def _run_number(spark: SparkSession, wh: Warehouse, resume: bool) -> int:
+    """The number of the run to continue, or else of a new one.  Markers of earlier
+    runs stay, as a record."""
+    number = 1
+    while path_exists(spark, wh.marker(f"run-{number}/{LAST_STEP if resume else FIRST_STEP}")):
+        number += 1
+    return number
+
+
 # -- steps ----------------------------------------------------------------------
 
 BRONZE_REPORT = "table_name string, row_count bigint"
@@ -232,21 +243,24 @@ def full_refresh(
 ) -> DataFrame:
     """Sources -> Bronze -> Silver -> Gold -> validation, stopping at the first
     failed step.  Returns (layer, table_name, row_count) for the 15 published
-    tables.  With ``resume``, steps finished by an earlier run over the same root
-    are skipped."""
+    tables.  With ``resume``, a run continues the last one over the same root if
+    that stopped early, skipping its finished steps; after a complete run every step
+    runs anew."""
+    number = _run_number(spark, wh, resume)
 
     def step(name: str, run: Callable[[], DataFrame]) -> DataFrame:
-        done = _finished(spark, wh, name) if resume else None
+        name = f"run-{number}/{name}"
+        done = _finished(spark, wh, name)
         if done is not None:
             log.info("step %s already finished; skipping", name)
             return done
         return _finish(spark, wh, name, run())
 
-    step("source_readiness", lambda: source_readiness(spark, source_dir))
+    step(FIRST_STEP, lambda: source_readiness(spark, source_dir))
     bronze = step("bronze", lambda: bronze_snapshot(spark, lambda t: read_source(spark, source_dir, t), wh))
     silver = step("silver", lambda: silver_refresh(spark, wh, on_publish))
     golds = step("gold", lambda: gold_refresh(spark, wh, on_publish))
-    step("output_validation", lambda: output_validation(spark, wh))
+    step(LAST_STEP, lambda: output_validation(spark, wh))
     return (
         bronze.select(F.lit("bronze").alias("layer"), "table_name", "row_count")
         .unionByName(silver.select(F.lit("silver").alias("layer"), "table_name", "row_count"))

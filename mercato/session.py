@@ -39,7 +39,6 @@ def shared_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="mercato-checkpoints-")
     sc.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_KEY, folder)
     return folder
 
 

@@ -26,13 +26,16 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
 
+# Writing: NULL as nothing, empty text as "".  Reading: Spark turns an unquoted empty
+# field into NULL by itself, if no other text stands for NULL and "" stands for empty text.
+CSV_WRITE_OPTIONS = CSV_OPTIONS | {"nullValue": ""}
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0001", "emptyValue": ""}
+
 # Tables whose free text may hold line breaks inside quoted fields.  Such files
 # must be read whole (one task per file), so only they pay for it.
 MULTI_LINE_TABLES = frozenset({"order_reviews"})
@@ -81,7 +84,7 @@ def read_csv(
     """
     if multi_line is None:
         multi_line = table in MULTI_LINE_TABLES
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(bool(multi_line)).lower())
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(bool(multi_line)).lower())
     if table is not None and not infer:
         df = reader.schema(source_schema(table)).csv(path)
     else:
@@ -98,7 +101,7 @@ def read_csv(
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV part files in the exports' dialect (replacing ``path``)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 @dataclass(frozen=True)

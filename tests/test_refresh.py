@@ -101,3 +101,13 @@ def test_bronze_snapshot_copies_sources_exactly(spark, odd_dir, tmp_path):
         assert copy.schema == source.schema
         assert report[t] == source.count()
         assert same_multiset(copy, source)
+
+
+def test_second_refresh_publishes_changed_sources(spark, sf001, odd_dir, tmp_path):
+    wh = refresh.Warehouse(str(tmp_path / "wh"))
+    refresh.full_refresh(spark, sf001, wh)
+    report = refresh.full_refresh(spark, odd_dir, wh).collect()
+    for r in report:
+        if r["layer"] == "bronze":
+            assert r["row_count"] == spark.read.parquet(f"{odd_dir}/{r['table_name']}.parquet").count()
+        assert r["row_count"] == spark.read.parquet(wh.path(r["layer"], r["table_name"])).count()
