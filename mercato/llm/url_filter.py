@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.texts import read_table
-from mercato.operators.graph import component_labels
+from mercato.operators.graph import component_labels, settled
+from mercato.session import ensure_checkpoint_dir
 
 
 class Rule(NamedTuple):
@@ -101,7 +102,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] | DataFrame = RULES) ->
     if not isinstance(rules, DataFrame):
         rules = pages.sparkSession.createDataFrame(list(rules), "verdict string, host string, path string")
     place = {"host": url_host(F.col("url")), "path": url_path(F.col("url"))}
-    links = alias_links(pages)
+    ensure_checkpoint_dir(pages.sparkSession)
+    links, _ = settled(alias_links(pages))  # the pages' html is searched once
     groups = component_labels(links)
     known = links.select("url").union(links.select("alias")).distinct().join(
         groups.withColumnRenamed("node", "url"), "url", "left"
