@@ -163,7 +163,7 @@ def link_copies(docs: DataFrame, ngram: int = 4, percent: int = 85, doc_id: str
 
     # Prefix n-grams that several groups share.
     groups = members.groupBy("group", "n").agg(F.min("member").alias("first"), F.min_by("prefix", "member").alias("prefix"))
-    postings = groups.select("group", "n", F.explode("prefix").alias("token"))
+    postings = groups.select("group", "n", F.posexplode("prefix").alias("place", "token"))
     shared = postings.groupBy("token").agg(F.count(F.lit(1)).alias("_groups")).where("_groups > 1").select("token")
     postings.join(shared, "token").write.parquet(f"{folder}/postings")
     postings = spark.read.parquet(f"{folder}/postings")
@@ -174,7 +174,8 @@ def link_copies(docs: DataFrame, ngram: int = 4, percent: int = 85, doc_id: str
 
     possible = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     # Sets of sizes n and m must share so many prefix n-grams for enough in all.
-    least_shared = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent)) - _needed(F.greatest("n", "m"), percent) + 1
+    in_all = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
+    least_shared = in_all - _needed(F.greatest("n", "m"), percent) + 1
 
     step, found, last = 0, None, None
     while True:
@@ -195,7 +196,7 @@ def link_copies(docs: DataFrame, ngram: int = 4, percent: int = 85, doc_id: str
             .where("rows < all")
         )
         open_ = placed.join(main, "token").withColumn("inner", F.coalesce((F.col("low") == F.col("high")) & (F.col("low") == F.col("main")), F.lit(False)))
-        open_, _ = settled(open_.select("token", "group", "n", "inner", "all"))
+        open_, _ = settled(open_.select("token", "group", "n", "place", "inner", "all"))
         rows, work = open_.agg(F.count(F.lit(1)), F.sum(F.when(~F.col("inner"), F.col("all").cast("double")))).first()
         log.info("near copies, step %d: %d open postings, %s candidate rows", step, rows, work)
         if not rows or step and (work <= 50 * rows or not found or 2 * work > last):
@@ -217,12 +218,17 @@ def link_copies(docs: DataFrame, ngram: int = 4, percent: int = 85, doc_id: str
         links, step, last = links.union(new), step + 1, work
 
     # All remaining candidates: groups that share an n-gram and do not lie in one component.
-    right = open_.where("not inner").select("token", F.col("group").alias("other"), F.col("n").alias("m"))
+    # The first n-gram they share must leave enough others behind it in both sets.
+    right = open_.where("not inner").select("token", F.col("group").alias("other"), F.col("n").alias("m"), F.col("place").alias("_place"))
     once = F.col("inner") | (F.col("group") < F.col("other"))
-    met = open_.join(right, "token").where(once & possible)
-    met = met.select(*(f("group", "other").alias(c) for f, c in ((F.least, "group"), (F.greatest, "other"))), F.least("n", "m").alias("n"), F.greatest("n", "m").alias("m"))
-    candidates = met.groupBy("group", "n", "other", "m").agg(F.count(F.lit(1)).alias("common"))
-    candidates = candidates.where(F.col("common") >= least_shared).select("group", "other")
+    early = (F.col("place") + in_all <= F.col("n")) & (F.col("_place") + in_all <= F.col("m"))
+    met = open_.join(right, "token").where(once & possible & early)
+    met = met.select("n", "m", F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other")).distinct()
+    met, _ = settled(met)
+    prefixes = groups.select("group", "prefix")
+    others = groups.select(F.col("group").alias("other"), F.col("prefix").alias("_prefix"))
+    common = F.size(F.array_intersect("prefix", "_prefix"))
+    candidates = met.join(prefixes, "group").join(others, "other").where(common >= least_shared).select("group", "other")
     split = reach.where("low != high").select("group", F.col("group").alias("other"))
     two = labels.select(F.col("group").alias("other"), F.col("member").alias("b"), F.col("component").alias("_component"))
     pairs = candidates.union(split).join(labels, "group").join(two, "other").where("component != _component")
