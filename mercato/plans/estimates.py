@@ -1,8 +1,8 @@
 """Estimates: the best-selling products, and category revenue from a sample.
 
-Best sellers are counted with Spark's hash aggregation, whose memory per task is
-bounded (it spills to disk), and cut with a per-task top-N; the counts are exact,
-which is within any approximation bound.
+Best sellers come from Spark's frequent-items sketch, whose memory is fixed by the
+number of items it tracks: every task sends one sketch, not a row per product.  A
+count is off by at most about 2 / ``tracked`` of all counted rows.
 
 The revenue sample is stratified by price within each category: the category's
 items, ordered by price, are cut into consecutive blocks of ten and one item is
@@ -21,21 +21,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators.ranking import top_n, with_position
+from mercato.operators.ranking import with_position
 from mercato.plans.silver import delivered_order_multiplicity, products_translated
 from mercato.sources.tables import read_source, read_sources
 
 Z_95 = 1.959963984540054
 
 
-def approx_top_products(items: DataFrame, k: int = 20) -> DataFrame:
+def approx_top_products(items: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
     """The ``k`` products on most item rows: (rank, product_id, items_estimate),
-    ranked by count descending, then product id."""
-    counts = items.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("items_estimate")
+    ranked by estimated count descending, then product id.  Items without a product
+    are not counted."""
+    top = items.where(F.col("product_id").isNotNull()).agg(F.expr(f"approx_top_k(product_id, {k}, {tracked})").alias("top"))
+    ordered = F.array_sort(F.transform("top", lambda r: F.struct((-r["count"]).alias("_less"), r["item"].alias("product_id"))))
+    return top.select(F.posexplode(ordered).alias("_place", "_row")).select(
+        (F.col("_place") + 1).alias("rank"), "_row.product_id", (-F.col("_row._less")).alias("items_estimate")
     )
-    ranked = top_n(counts, [F.col("items_estimate").desc(), F.col("product_id").asc()], k, "rank")
-    return ranked.select(F.col("rank").cast("int").alias("rank"), "product_id", "items_estimate")
 
 
 def category_item_units(delivered: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:

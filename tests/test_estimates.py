@@ -19,6 +19,14 @@ def test_top_products_bound(spark, sf01):
     assert must <= {r.product_id for r in got}
 
 
+def test_top_products_small_and_empty(spark):
+    items = spark.createDataFrame([("b",), ("a",), (None,), ("c",), ("c",), (None,), (None,)], "product_id string")
+    got = estimates.approx_top_products(items, k=5)
+    assert dict(got.dtypes) == {"rank": "int", "product_id": "string", "items_estimate": "bigint"}
+    assert [tuple(r) for r in got.collect()] == [(1, "c", 2), (2, "a", 1), (3, "b", 1)]
+    assert estimates.approx_top_products(items.where("product_id IS NULL")).count() == 0
+
+
 def test_category_sample_covers_exact(spark):
     import os
 
