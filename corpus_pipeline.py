@@ -34,8 +34,9 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each component of near copies, the one with the smallest id."""
-    return near_copies.drop_near_copies(docs)
+    """One document of each component of near copies, the one with the smallest id.
+    Texts are near copies where 80% of their runs of five words agree."""
+    return near_copies.drop_near_copies(docs, ngram=5, percent=80)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,3 +26,14 @@ def test_run_over_rows_with_nulls_and_repeats(spark, odd_dir):
     assert os.path.isdir(odd_dir)
     docs = corpus_pipeline.run(spark, odd_dir)
     assert docs.where("text is null").count() == 0 < docs.count()
+
+
+def test_near_copies_share_80_percent_of_five_word_runs(spark):
+    # Made-up texts of 200 words; the second has four words changed, far apart.  They share
+    # 176 of 216 runs of five words (81.5%), but only 181 of 213 runs of four (84.98%).
+    text = [f"w{i}" for i in range(200)]
+    edited = [f"x{i}" if i in (40, 80, 120, 160) else w for i, w in enumerate(text)]
+    other = [f"y{i}" for i in range(200)]
+    rows = [(i, " ".join(words)) for i, words in enumerate([text, edited, other])]
+    kept = corpus_pipeline.keep_one_near_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
