@@ -7,8 +7,8 @@ likely each word of a text belongs to each language, so a text may switch betwee
 languages.  A text is in the language with the most expected words, and its score is
 their share.
 
-The model is fitted on a bounded sample: at most ``docs_per_language`` whole
-documents of each language.  Its tables have a fixed size for each language.
+The model is fitted on a bounded sample: at most ``docs_per_language`` different
+whole texts of each language.  Its tables have a fixed size for each language.
 Texts of any length are read as a whole, in sequences of ``SEQUENCE`` words.
 
 Edge cases: a text that is NULL or has no letter is ``und`` with score 0, and so is
@@ -153,11 +153,16 @@ def fit(texts: list[str], labels: list[str], passes: int = 3, rate: float = 0.3,
 
 
 def train(docs: DataFrame, docs_per_language: int = 150, text: str = "text", label: str = "lang") -> Model:
-    """Fit a model on at most ``docs_per_language`` documents of each language, drawn
-    by a hash of their text.  Rows without text or language are left out."""
+    """Fit a model on at most ``docs_per_language`` different texts of each language, drawn
+    by a hash of the text, so that copies of a text count once.  Rows without text or
+    language are left out."""
     drawn = docs.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).alias("label"))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("text"), "text")
-    sample = drawn.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= docs_per_language).collect()
+    drawn = drawn.withColumn("hash", F.xxhash64("text"))
+    # Only hashes are compared between tasks; the few texts drawn are read afterwards.
+    nth = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
+    chosen = drawn.select("label", "hash").distinct().withColumn("nth", nth).where(F.col("nth") <= docs_per_language)
+    sample = drawn.join(F.broadcast(chosen), ["label", "hash"]).groupBy("label", "hash").agg(F.min("text").alias("text")).collect()
+    sample.sort(key=lambda r: (r["label"], r["hash"]))
     return fit([r["text"] for r in sample], [r["label"] for r in sample])
 
 

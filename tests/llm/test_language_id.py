@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mercato.llm import language_id
 
@@ -60,6 +61,15 @@ def test_keep_identified(spark, model):
     assert kept.schema == docs.schema and [r["doc_id"] for r in kept.collect()] == [1]
 
 
+def test_copies_leave_room_for_other_texts(spark, monkeypatch):
+    texts = [f"text {i}" for i in range(20)]
+    docs = spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string")
+    first = docs.orderBy(F.xxhash64("text")).first()["text"]
+    copies = spark.createDataFrame([(first, "aa")] * 1000, docs.schema)
+    monkeypatch.setattr(language_id, "fit", lambda texts, labels: texts)
+    assert sorted(language_id.train(docs.union(copies), docs_per_language=20)) == sorted(texts)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "word", None)], "doc_id long, text string, lang string")
     model = language_id.train(docs)
