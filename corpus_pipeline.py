@@ -40,8 +40,9 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the folder's benchmark."""
-    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents without a passage of the folder's benchmark.  Items shorter than a
+    passage are left out, as their few words also occur in unrelated texts."""
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), short_items=False)
 
 
 def take_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

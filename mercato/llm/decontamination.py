@@ -44,7 +44,7 @@ def _word_list(block: Block, found: Words, first: int, last: int) -> list[str]:
     return [lowered[found.starts[i] - base : found.ends[i] - base].decode() for i in range(first, last)]
 
 
-def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _windows(batches: Iterator[pa.RecordBatch], window: int, short_items: bool) -> Iterator[pa.RecordBatch]:
     """Windows of the items, with each shingle's hash in order."""
     for batch in batches:
         ids, bodies, hashes, sizes = [], [], [], []
@@ -53,7 +53,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             for row in range(block.rows):
                 first, last = found.first[row], found.first[row + 1]
                 length = min(window, last - first)
-                if not length:
+                if not length or length < window and not short_items:
                     continue
                 size = min(SHINGLE, length)
                 shingles = ngrams(found.hashes[first:last], size).view(np.int64)
@@ -89,8 +89,11 @@ def _matching(found: Words, sizes: list[int], useful: KeyFilter) -> tuple[np.nda
     return np.concatenate(starts), np.concatenate(hashes)
 
 
-def mark_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", window: int = WINDOW) -> DataFrame:
-    """Judge documents (``doc_id``, text) by items (item_id, text).
+def mark_contaminated(
+    docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", window: int = WINDOW, short_items: bool = True
+) -> DataFrame:
+    """Judge documents (``doc_id``, text) by items (item_id, text); those of fewer than
+    ``window`` words only count with ``short_items``.
 
     Returns (doc id, n_words, n_hit, n_items, items_sha256, contaminated): words in
     the document, words inside any occurrence of a window, items with an occurring
@@ -100,7 +103,7 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
     id_type = docs.schema[doc_id].dataType.simpleString()
     windows = (
         items.select("item_id", F.col("text").cast("string"))
-        .mapInArrow(lambda b: _windows(b, window), f"item_id {item_type}, body array<string>, shingles array<bigint>, size int")
+        .mapInArrow(lambda b: _windows(b, window, short_items), f"item_id {item_type}, body array<string>, shingles array<bigint>, size int")
         .checkpoint(eager=True)
     )
     sizes = [r["size"] for r in windows.select("size").distinct().collect()]  # at most SHINGLE sizes
@@ -180,10 +183,10 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, short_items: bool = True) -> DataFrame:
     """The documents in which no window of an item occurs, with all their columns."""
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    marked = mark_contaminated(docs.select(digest.alias("_digest"), "text"), items, "_digest", window)
+    marked = mark_contaminated(docs.select(digest.alias("_digest"), "text"), items, "_digest", window, short_items)
     found = marked.where("contaminated").select("_digest").distinct()
     return docs.withColumn("_digest", digest).join(found, "_digest", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 

@@ -37,3 +37,11 @@ def test_near_copies_share_80_percent_of_five_word_runs(spark):
     rows = [(i, " ".join(words)) for i, words in enumerate([text, edited, other])]
     kept = corpus_pipeline.keep_one_near_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
+
+
+def test_short_benchmark_items_drop_nothing(spark, tmp_path):
+    # Made-up benchmark: one item of one word, one of ten.
+    passage = " ".join(f"w{i}" for i in range(10))
+    spark.createDataFrame([(1, "river"), (2, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "the river is wide"), (2, f"see {passage} there")], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_uncontaminated(spark, docs, str(tmp_path)).collect()] == [1]
