@@ -61,7 +61,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
+    """Apply all stages to the documents of a folder.
+
+    Each document is one row with its whole text.  The texts only have the weights of the
+    mix once readers apply ``taken``: a text of ``size`` words counts ``taken / size``
+    times, whole as often as it fits, and with its first words for the rest."""
     folder = new_run_dir(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
