@@ -23,7 +23,7 @@ def dimension(table: DataFrame, vector: str) -> int:
 def matrix(column: pa.Array, dim: int, limit: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of the rows that take part, and their vectors as doubles.  A component of
     ``limit`` or more in size counts as not finite."""
-    rows = np.flatnonzero(pc.fill_null(pc.equal(pc.list_value_length(column), dim), False).to_numpy(zero_copy_only=False))
+    rows = np.flatnonzero(pc.fill_null(pc.equal(pc.list_value_length(column), dim or -1), False).to_numpy(zero_copy_only=False))
     flat = column.take(pa.array(rows)).flatten().cast(pa.float64())
     values = pc.fill_null(flat, np.nan).to_numpy(zero_copy_only=False).reshape(len(rows), dim)
     good = (np.abs(values) < limit).all(axis=1)
