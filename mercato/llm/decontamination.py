@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.texts import ALNUM, Block, KeyFilter, Words, blocks, ngrams, read_table, within, words
+from mercato.llm.texts import ALNUM, Block, KeyFilter, Numbered, Words, blocks, ngrams, read_table, within, words
 from mercato.session import ensure_checkpoint_dir
 
 WINDOW = 10
@@ -185,10 +185,12 @@ def mark_contaminated(
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, short_items: bool = True) -> DataFrame:
     """The documents in which no window of an item occurs, with all their columns."""
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    marked = mark_contaminated(docs.select(digest.alias("_digest"), "text"), items, "_digest", window, short_items)
-    found = marked.where("contaminated").select("_digest").distinct()
-    return docs.withColumn("_digest", digest).join(found, "_digest", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    own = Numbered(docs)
+    text = F.col(own.name["text"])
+    marked = own.table.withColumn("digest", F.sha2(F.coalesce(text, F.lit("")), 256))
+    judged = mark_contaminated(marked.select("digest", text.alias("text")), items, "digest", window, short_items)
+    found = judged.where("contaminated").select("digest").distinct()
+    return marked.join(found, "digest", "left_anti").select(*own.columns())
 
 
 def decontamination_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.texts import read_table
+from mercato.llm.texts import Numbered, read_table
 
 #: Bytes of text that one trie holds before it hands over a subtree.
 TRIE_BYTES = 64 << 20
@@ -167,14 +167,15 @@ def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that ``mark_copies`` keeps, with all their columns."""
-    key = F.coalesce(F.col(doc_id).cast("string"), F.lit(""))
     owners = text_owners(docs, doc_id, text).select(
-        F.col("text_sha256").alias("_digest"), F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias("_key")
+        F.col("text_sha256").alias("digest"), F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias("key")
     )
-    marked = docs.withColumns({"_digest": F.sha2(F.encode(normal_text(text), "UTF-8"), 256), "_key": key})
-    same = Window.partitionBy("_digest", "_key").orderBy(F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)))
-    kept = marked.join(owners, ["_digest", "_key"], "left_semi").withColumn("_nth", F.row_number().over(same))
-    return kept.where("_nth = 1").select(*(F.col(f"`{c}`") for c in docs.columns))
+    own = Numbered(docs)
+    key = F.coalesce(F.col(own.name[doc_id]).cast("string"), F.lit(""))
+    marked = own.table.withColumns({"digest": F.sha2(F.encode(normal_text(own.name[text]), "UTF-8"), 256), "key": key})
+    same = Window.partitionBy("digest", "key").orderBy(F.xxhash64(*own.name.values()))
+    kept = marked.join(owners, ["digest", "key"], "left_semi").withColumn("nth", F.row_number().over(same))
+    return kept.where("nth = 1").select(*own.columns())
 
 
 def exact_copies_query(spark: SparkSession, folder: str) -> DataFrame:

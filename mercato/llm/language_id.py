@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.texts import LOWER, Block, Words, blocks, read_table, words
+from mercato.llm.texts import LOWER, Block, Numbered, Words, blocks, read_table, words
 
 UNKNOWN = "und"
 SEQUENCE = 64
@@ -225,7 +225,8 @@ def keep_identified(docs: DataFrame, model: Model, least_score: float = 0.3, tex
             best, score = _judge(batch.column(place), model)
             yield batch.filter(pa.array((best >= 0) & (score >= least_score)))
 
-    return docs.mapInArrow(keep, docs.schema)
+    own = Numbered(docs)
+    return own.table.mapInArrow(keep, own.table.schema).select(*own.columns())
 
 
 def learnable(doc_id: str = "doc_id") -> Column:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.texts import read_table
+from mercato.llm.texts import Numbered, read_table
 from mercato.operators.ranking import with_position
 from mercato.session import ensure_checkpoint_dir
 
@@ -66,9 +66,11 @@ def mix(
     from the source) and ``taken``: the words that the mix takes from the document.
     It holds the text ``taken / size`` times: whole, and its first words for the rest."""
     ensure_checkpoint_dir(docs.sparkSession)
+    own = Numbered(docs)
+    doc_id, text, origin = own.name[doc_id], own.name[text], F.col(own.name[source])
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id).cast("string"), F.xxhash64(F.col(text))), 1)
-    drawn = docs.withColumns({"_draw": draw, "size": word_count(text)})
-    rows = drawn.select(F.col(source).alias("source"), "_draw", "size").checkpoint(eager=True)
+    drawn = own.table.withColumns({"_draw": draw, "size": word_count(text)})
+    rows = drawn.select(origin.alias("source"), "_draw", "size").checkpoint(eager=True)
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.round("target") / F.col("source_size"))).otherwise(0)
     sources = sources.withColumn("_epochs", epochs).withColumn(
@@ -97,10 +99,8 @@ def mix(
         F.col("source").alias("_source"), "source_size", "target", "_epochs", "_cut", "_part"
     ).checkpoint(eager=True)
     more = F.when(F.col("_draw") < F.col("_cut"), F.col("size")).when(F.col("_draw") == F.col("_cut"), F.col("_part")).otherwise(0)
-    columns = [c for c in docs.columns if c not in ("size", "source_size", "target", "taken")]
-    drawn = drawn.select(*(F.col(f"`{c}`") for c in columns), "size", "_draw")
-    return drawn.join(plan, F.col(source).eqNullSafe(F.col("_source"))).select(
-        *(F.col(f"`{c}`") for c in columns),
+    return drawn.join(plan, origin.eqNullSafe(F.col("_source"))).select(
+        *own.columns(but=("size", "source_size", "target", "taken")),
         "size",
         "source_size",
         "target",

@@ -32,17 +32,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.texts import NOT_SPACE, Block, blocks, mix, ngrams, read_table, words
+from mercato.llm.texts import NOT_SPACE, Block, Numbered, blocks, mix, ngrams, read_table, words
 from mercato.operators.graph import component_labels, settled
 from mercato.session import ensure_checkpoint_dir, new_run_dir
 
 log = logging.getLogger(__name__)
 
-#: Counters for the frequency of n-grams; more of them tell apart rarer n-grams.
-_COUNTERS_LOG2 = 21
+#: Bytes of text for each counter of n-grams, so that usual ones share theirs with few
+#: others in a corpus of any size; and the most counters (one byte each), as powers of two.
+_COUNTER_TEXT = 64
+_MOST_COUNTERS_LOG2 = 26
 
-#: Counters that travel in one row.
-_COUNTER_ROW = 1 << 15
+#: N-grams that a task holds before it hands their counters on.
+_HELD = 1 << 23
+
+#: Pairs for which the text that they have in common travels once.
+_SHARE = 500
 
 #: Up to this many keys (a few MB) are sent to all tasks instead of shuffling texts.
 _BROADCAST_ROWS = 100_000
@@ -62,31 +67,46 @@ def _sets(block: Block, ngram: int) -> Iterator[np.ndarray]:
 
 
 def _frequency_levels(docs: DataFrame, ngram: int) -> np.ndarray:
-    """A level for each counter: 0 for usual n-grams, more for frequent ones."""
-    size = 1 << _COUNTERS_LOG2
+    """A level for each counter: 0 for usual n-grams, more for frequent ones.  An n-gram's
+    counter is given by its first bits."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max(17, (size // _COUNTER_TEXT).bit_length()), _MOST_COUNTERS_LOG2)
+
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        """One row for each 65,536 counters: the steps between those that were hit, in order."""
+        hit = np.sort(np.concatenate(found))
+        parts, first = np.unique(hit >> np.uint32(16), return_index=True)
+        low = np.split((hit & np.uint32(0xFFFF)).astype(np.uint16), first[1:]) if len(parts) else []
+        rows = [pa.Codec("zstd", 1).compress(np.diff(x, prepend=np.uint16(0)).tobytes(), asbytes=True) for x in low]
+        sizes = [len(x) for x in low]
+        return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(rows, pa.binary())], ["part", "hits", "steps"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
+        found, held = [], 0
         for batch in batches:
             for block in blocks(batch.column(0)):
                 every = ngrams(words(block, NOT_SPACE).hashes, ngram)
-                total += np.bincount((every >> np.uint64(64 - _COUNTERS_LOG2)).astype(np.int64), minlength=size)
-        for at in range(0, size if total.any() else 0, _COUNTER_ROW):
-            packed = pa.Codec("zstd", 1).compress(total[at : at + _COUNTER_ROW].astype(np.uint32).tobytes(), asbytes=True)
-            yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([packed], pa.binary())], ["at", "counts"])
+                found.append((every >> np.uint64(64 - bits)).astype(np.uint32))
+                held += len(every)
+                if held > _HELD:
+                    yield packed(found)
+                    found, held = [], 0
+        if found:
+            yield packed(found)
 
     def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(_COUNTER_ROW, np.int64)
-        for packed in table.column("counts"):
-            total += np.frombuffer(pa.Codec("zstd").decompress(packed.as_py(), 4 * _COUNTER_ROW, asbytes=True), np.uint32)
-        return pa.table({"at": table.column("at")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        total = np.zeros(1 << 16, np.int64)
+        for hits, steps in zip(table.column("hits").to_pylist(), table.column("steps").to_pylist()):
+            hit = np.cumsum(np.frombuffer(pa.Codec("zstd").decompress(steps, 2 * hits, asbytes=True), np.uint16), dtype=np.uint16)
+            total += np.bincount(hit, minlength=1 << 16)
+        levels = (4 * np.log2(np.maximum(total, 1))).astype(np.uint8)
+        return pa.table({"part": table.column("part")[:1], "levels": pa.array([levels.tobytes()], pa.binary())})
 
-    counts = np.zeros(size)
-    schema = "at bigint, counts binary"
-    for row in docs.select("text").mapInArrow(count, schema).groupBy("at").applyInArrow(add, schema).collect():
-        counts[row["at"] : row["at"] + _COUNTER_ROW] = np.frombuffer(row["counts"], np.int64)
-    usual = max(1.0, float(np.median(counts)))
-    return np.clip(2 * np.log2(np.maximum(counts, 1) / usual), 0, 200).astype(np.uint8)
+    levels = np.zeros(1 << bits, np.uint8)
+    counted = docs.select("text").mapInArrow(count, "part bigint, hits bigint, steps binary")
+    for row in counted.groupBy("part").applyInArrow(add, "part bigint, levels binary").toLocalIterator():
+        levels[row["part"] << 16 : row["part"] + 1 << 16] = np.frombuffer(row["levels"], np.uint8)
+    return levels - np.minimum(levels, np.uint8(np.median(levels)))
 
 
 def _needed(n: Column, percent: int) -> Column:
@@ -96,6 +116,7 @@ def _needed(n: Column, percent: int) -> Column:
 
 def _members(docs: DataFrame, ngram: int, percent: int, levels: np.ndarray) -> DataFrame:
     """Each document's set size, set digest and prefix."""
+    shift = np.uint64(65 - len(levels).bit_length())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +126,7 @@ def _members(docs: DataFrame, ngram: int, percent: int, levels: np.ndarray) -> D
                     sizes.append(len(own))
                     sums.append(int(own.sum().astype(np.int64)))
                     folds.append(int(np.bitwise_xor.reduce(mix(own + np.uint64(77))).astype(np.int64)) if len(own) else 0)
-                    order = np.argsort(levels[own >> np.uint64(64 - _COUNTERS_LOG2)], kind="stable")
+                    order = np.argsort(levels[own >> shift], kind="stable")
                     length = len(own) - (len(own) * percent + 99) // 100 + 1 if len(own) else 0
                     prefixes.append(own[order[:length]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -117,27 +138,32 @@ def _members(docs: DataFrame, ngram: int, percent: int, levels: np.ndarray) -> D
 
 
 def _linked(pairs: DataFrame, members: DataFrame, docs: DataFrame, ngram: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of members whose whole sets are similar enough."""
+    """The pairs (a, b) of members whose whole sets are similar enough.  All partners of a
+    ``b`` come to its text, in shares, so that no pair carries two texts."""
     pairs, _ = settled(pairs)
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct().join(members.select("member", "id", "text_hash"), "member")
-    asked, rows = settled(asked.withColumn("id", F.coalesce("id", F.lit(-1))))
+    shares = pairs.groupBy("b").agg((F.count(F.lit(1)) / _SHARE + 1).cast("int").alias("shares"))
+    partners = pairs.join(shares, "b").select(F.col("a").alias("member"), "b", F.pmod(F.xxhash64("a"), "shares").cast("int").alias("share"), F.lit(1).alias("turn"))
+    centres = shares.select(F.col("b").alias("member"), "b", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(0).alias("turn"))
+    asked = partners.union(centres).join(members.select("member", F.coalesce("id", F.lit(-1)).alias("id"), "text_hash"), "member")
+    asked, rows = settled(asked)
     if rows <= _BROADCAST_ROWS:
         asked = F.broadcast(asked)
-    texts = docs.withColumn("id", F.coalesce("id", F.lit(-1))).join(asked, ["id", "text_hash"]).select("member", "text")
+    texts = docs.withColumn("id", F.coalesce("id", F.lit(-1))).join(asked, ["id", "text_hash"]).select("b", "share", "turn", "member", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centre = np.zeros(0, np.uint64)
         for batch in batches:
-            left, right = ((s for block in blocks(batch.column(i)) for s in _sets(block, ngram)) for i in (2, 3))
-            good = []
-            for x, y in zip(left, right):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(good, pa.bool_()))
+            good = np.zeros(batch.num_rows, bool)
+            turns = batch.column(2).to_pylist()
+            for row, own in enumerate(s for block in blocks(batch.column(4)) for s in _sets(block, ngram)):
+                if turns[row]:
+                    both = len(np.intersect1d(own, centre, assume_unique=True))
+                    good[row] = 100 * both >= percent * (len(own) + len(centre) - both)
+                else:
+                    centre = own
+            yield pa.RecordBatch.from_arrays([batch.column(3), batch.column(0)], ["a", "b"]).filter(pa.array(good))
 
-    first = texts.select(F.col("member").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("member").alias("b"), F.col("text").alias("text_b"))
-    both = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(compare, "a bigint, b bigint")
+    return texts.repartition("b", "share").sortWithinPartitions("b", "share", "turn").mapInArrow(compare, "a bigint, b bigint")
 
 
 def link_copies(docs: DataFrame, ngram: int = 4, percent: int = 85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -248,21 +274,21 @@ def link_copies(docs: DataFrame, ngram: int = 4, percent: int = 85, doc_id: str
 def drop_near_copies(docs: DataFrame, ngram: int = 4, percent: int = 85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each component, the one with the smallest id, with all columns.
     Documents without words all stay."""
-    linked = link_copies(docs, ngram, percent, doc_id, text).withColumn("_id", F.coalesce(F.col(doc_id).cast("string"), F.lit("")))
-    chosen = F.min(F.struct(F.col("_id"), F.col("text_hash")))
-    linked = linked.where("n_shingles > 0").checkpoint(eager=True)
+    linked = link_copies(docs, ngram, percent, doc_id, text).where("n_shingles > 0")
+    linked = linked.withColumn("id_text", F.coalesce(F.col(doc_id).cast("string"), F.lit(""))).checkpoint(eager=True)
     # Several texts can carry the smallest id, and rows can repeat; one of them stays.
-    stays = linked.where(F.col(doc_id).eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(chosen.alias("stays"))
-    stays = stays.select(F.col("stays._id").alias("_id"), F.col("stays.text_hash").alias("_text_hash"))
-    keys = linked.groupBy("_id", F.col("text_hash").alias("_text_hash")).agg(F.count(F.lit(1)).alias("_rows"))
-    gone = keys.join(stays, ["_id", "_text_hash"], "left_anti").select("_id", "_text_hash")
-    repeated = keys.where("_rows > 1").join(stays, ["_id", "_text_hash"], "left_semi").select("_id", "_text_hash").checkpoint(eager=True)
-    marked = docs.withColumns({"_id": F.coalesce(F.col(doc_id).cast("string"), F.lit("")), "_text_hash": F.xxhash64(text)})
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    single = marked.join(gone.union(repeated), ["_id", "_text_hash"], "left_anti").select(*columns)
-    same = Window.partitionBy("_id", "_text_hash").orderBy(F.xxhash64(*columns))
-    one = marked.join(repeated, ["_id", "_text_hash"], "left_semi").withColumn("_nth", F.row_number().over(same)).where("_nth = 1")
-    return single.union(one.select(*columns))
+    stays = linked.where(F.col(doc_id).eqNullSafe(F.col("component_id"))).groupBy("component_id")
+    stays = stays.agg(F.min(F.struct("id_text", "text_hash")).alias("stays")).select("stays.*")
+    keys = linked.groupBy("id_text", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    gone = keys.join(stays, ["id_text", "text_hash"], "left_anti").select("id_text", "text_hash")
+    repeated = keys.where("copies > 1").join(stays, ["id_text", "text_hash"], "left_semi").select("id_text", "text_hash").checkpoint(eager=True)
+    own = Numbered(docs)
+    id_text = F.coalesce(F.col(own.name[doc_id]).cast("string"), F.lit(""))
+    marked = own.table.withColumns({"id_text": id_text, "text_hash": F.xxhash64(own.name[text])})
+    single = marked.join(gone.union(repeated), ["id_text", "text_hash"], "left_anti").select(*own.columns())
+    same = Window.partitionBy("id_text", "text_hash").orderBy(F.xxhash64(*own.name.values()))
+    one = marked.join(repeated, ["id_text", "text_hash"], "left_semi").withColumn("nth", F.row_number().over(same)).where("nth = 1")
+    return single.union(one.select(*own.columns()))
 
 
 def near_copies_query(spark: SparkSession, folder: str) -> DataFrame:

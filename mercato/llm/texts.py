@@ -8,13 +8,13 @@ whatever the number of rows in a batch.  A word is a run of bytes for which a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.sources.tables import table_path
@@ -39,6 +39,18 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
+class Numbered:
+    """A table under column names that no column of an operator's own can clash with."""
+
+    def __init__(self, table: DataFrame) -> None:
+        self.name = {c: f"own_{i}" for i, c in enumerate(table.columns)}
+        self.table = table.toDF(*self.name.values())
+
+    def columns(self, but: Collection[str] = ()) -> list[Column]:
+        """The table's columns under their first names, without those named in ``but``."""
+        return [F.col(new).alias(old) for old, new in self.name.items() if old not in but]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from mercato.llm.texts import read_table
 
@@ -28,6 +30,20 @@ def test_run_over_rows_with_nulls_and_repeats(spark, odd_dir):
     assert docs.where("text is null").count() == 0 < docs.count()
 
 
+def test_stages_leave_columns_of_any_name_alone(spark, sf001):
+    names = ["_id", "_key", "_nth", "_digest", "_draw", "_part", "_text_hash", "id", "own_0", "size", "group"]
+    docs = read_table(spark, sf001, "documents").withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    docs = docs.withColumnRenamed("group", "a.b")
+    before = {r["doc_id"]: r for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, sf001)
+        added = ["size", "source_size", "target", "taken"] if name == "mix" else []
+        own = [c for c in docs.columns if c not in added]
+        assert kept.columns == own + added, name
+        for row in kept.collect():
+            assert all(row[c] == before[row["doc_id"]][c] for c in own), name
+
+
 def test_near_copies_share_80_percent_of_five_word_runs(spark):
     # Made-up texts of 200 words; the second has four words changed, far apart.  They share
     # 176 of 216 runs of five words (81.5%), but only 181 of 213 runs of four (84.98%).
