@@ -137,6 +137,12 @@ def _members(docs: DataFrame, ngram: int, percent: int, levels: np.ndarray) -> D
     return docs.mapInArrow(read, "id bigint, text_hash bigint, n bigint, sum bigint, fold bigint, prefix array<bigint>")
 
 
+def _small(keys: DataFrame) -> DataFrame:
+    """Keys to join texts with, sent to all tasks if they are few."""
+    keys, rows = settled(keys)
+    return F.broadcast(keys) if rows <= _BROADCAST_ROWS else keys
+
+
 def _linked(pairs: DataFrame, members: DataFrame, docs: DataFrame, ngram: int, percent: int) -> DataFrame:
     """The pairs (a, b) of members whose whole sets are similar enough.  All partners of a
     ``b`` come to its text, in shares, so that no pair carries two texts."""
@@ -144,10 +150,7 @@ def _linked(pairs: DataFrame, members: DataFrame, docs: DataFrame, ngram: int, p
     shares = pairs.groupBy("b").agg((F.count(F.lit(1)) / _SHARE + 1).cast("int").alias("shares"))
     partners = pairs.join(shares, "b").select(F.col("a").alias("member"), "b", F.pmod(F.xxhash64("a"), "shares").cast("int").alias("share"), F.lit(1).alias("turn"))
     centres = shares.select(F.col("b").alias("member"), "b", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(0).alias("turn"))
-    asked = partners.union(centres).join(members.select("member", F.coalesce("id", F.lit(-1)).alias("id"), "text_hash"), "member")
-    asked, rows = settled(asked)
-    if rows <= _BROADCAST_ROWS:
-        asked = F.broadcast(asked)
+    asked = _small(partners.union(centres).join(members.select("member", F.coalesce("id", F.lit(-1)).alias("id"), "text_hash"), "member"))
     texts = docs.withColumn("id", F.coalesce("id", F.lit(-1))).join(asked, ["id", "text_hash"]).select("b", "share", "turn", "member", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,11 +284,12 @@ def drop_near_copies(docs: DataFrame, ngram: int = 4, percent: int = 85, doc_id:
     stays = stays.agg(F.min(F.struct("id_text", "text_hash")).alias("stays")).select("stays.*")
     keys = linked.groupBy("id_text", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
     gone = keys.join(stays, ["id_text", "text_hash"], "left_anti").select("id_text", "text_hash")
-    repeated = keys.where("copies > 1").join(stays, ["id_text", "text_hash"], "left_semi").select("id_text", "text_hash").checkpoint(eager=True)
+    repeated = _small(keys.where("copies > 1").join(stays, ["id_text", "text_hash"], "left_semi").select("id_text", "text_hash"))
+    gone = _small(gone.union(repeated))
     own = Numbered(docs)
     id_text = F.coalesce(F.col(own.name[doc_id]).cast("string"), F.lit(""))
     marked = own.table.withColumns({"id_text": id_text, "text_hash": F.xxhash64(own.name[text])})
-    single = marked.join(gone.union(repeated), ["id_text", "text_hash"], "left_anti").select(*own.columns())
+    single = marked.join(gone, ["id_text", "text_hash"], "left_anti").select(*own.columns())
     same = Window.partitionBy("id_text", "text_hash").orderBy(F.xxhash64(*own.name.values()))
     one = marked.join(repeated, ["id_text", "text_hash"], "left_semi").withColumn("nth", F.row_number().over(same)).where("nth = 1")
     return single.union(one.select(*own.columns()))
