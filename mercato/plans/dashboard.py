@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators.ranking import with_position
 from mercato.plans import reports
-from mercato.plans.refresh import EmptyResult, Warehouse, bronze_snapshot, fresh_warehouse, gold_refresh, silver_refresh
-from mercato.sources.files import try_read_parquet
+from mercato.plans.refresh import EmptyResult, Warehouse, bronze_snapshot, fresh_warehouse, gold_refresh, read_gold, silver_refresh
 from mercato.sources.tables import read_source
 
 log = logging.getLogger(__name__)
@@ -32,9 +31,9 @@ KPIS = ("total_revenue", "order_count", "avg_order_value", "avg_delay", "avg_sco
 def stored_marts(spark: SparkSession, wh: Warehouse) -> list[DataFrame]:
     """The four stored Gold tables; one that is missing counts as empty.  Logs a
     warning for each without rows."""
-    marts = []
+    marts, stored = [], read_gold(spark, wh)
     for table, schema in SHOWN.items():
-        mart = try_read_parquet(spark, wh.path("gold", table))
+        mart = stored[table]
         if mart is None or mart.isEmpty():
             log.warning("gold.%s is missing or empty; the page shows nothing of it", table)
         marts.append(spark.createDataFrame([], schema) if mart is None else mart)

@@ -1,7 +1,8 @@
 """The refresh: sources -> Bronze -> Silver -> Gold -> validation.
 
-Layout: every published table is a Parquet folder ``<root>/<layer>/<table>``; with
-a database URL the same rows also go to ``<LAYER>.<table>`` in the database.
+Layout: every published table is a Parquet folder below ``<root>/<layer>/<table>``,
+replaced only once its new rows are completely written; with a database URL the same
+rows also go to ``<LAYER>.<table>`` in the database.
 
 Publishing computes a result once: it is checkpointed into the shared folder
 (``spark.checkpoint.dir``) while its row count and completeness figures are
@@ -10,10 +11,11 @@ Parquet and to the database, both from the checkpointed rows, so the two copies
 cannot differ.  Gold reads the *written* Silver tables, which cuts lineage and
 gives all four marts one consistent snapshot.
 
-Each step records its report under ``<root>/_progress/<step>`` when it finishes.
-A rerun over the same root skips finished steps and redoes the unfinished one;
-its overwrites replace any partial output, so a run stopped at any point and
-restarted ends with the same tables as one clean run.
+Each run records a fingerprint of its sources, and each step its report, under
+``<root>/_progress/run-<number>``.  If the last run over the same root stopped early and
+the sources are still the same, a rerun skips its finished steps and redoes the
+unfinished one.  In any other case all steps run anew, so what earlier runs left never
+ends up in the tables.
 """
 
 from __future__ import annotations
@@ -31,12 +33,15 @@ from mercato.plans.quality import CheckFailed, count_report, gate, source_readin
 from mercato.plans.silver import orders_enriched, products_translated
 from mercato.session import ensure_checkpoint_dir, new_run_dir
 from mercato.sources import jdbc
-from mercato.sources.files import overwrite_parquet, path_exists, try_read_parquet
+from mercato.sources.files import files_fingerprint, path_exists, published_path, replace_published, try_read_parquet
 from mercato.sources.schemas import GOLD_TABLES, SILVER_TABLES, SOURCE_TABLES
-from mercato.sources.tables import read_source
+from mercato.sources.tables import read_source, table_path
 
 log = logging.getLogger(__name__)
 
+#: Every table that a full refresh publishes.
+LAYERS = {"bronze": SOURCE_TABLES, "silver": SILVER_TABLES, "gold": GOLD_TABLES}
+
 PublishHook = Callable[[str, str], None]
 
 
@@ -52,6 +57,9 @@ class Warehouse:
     database_url: str | None = None
 
     def path(self, layer: str, table: str) -> str:
+        return published_path(self.folder(layer, table))
+
+    def folder(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
     def db_table(self, layer: str, table: str) -> str:
@@ -83,13 +91,13 @@ def publish(
         # same time, so the database copy does not wait for the Parquet copy
         with ThreadPoolExecutor(max_workers=2) as pool:
             writes = [
-                pool.submit(overwrite_parquet, rows_once, wh.path(layer, table)),
+                pool.submit(replace_published, rows_once, wh.folder(layer, table)),
                 pool.submit(jdbc.overwrite, rows_once, wh.database_url, wh.db_table(layer, table)),
             ]
             for w in writes:
                 w.result()
     else:
-        overwrite_parquet(rows_once, wh.path(layer, table))
+        replace_published(rows_once, wh.folder(layer, table))
     log.info("published %s.%s: %d rows; %s", layer, table, observed["rows"], rows_once.dtypes)
     if on_publish:
         on_publish(layer, table)
@@ -102,7 +110,8 @@ FIRST_STEP, LAST_STEP = "source_readiness", "output_validation"
 
 
 def _finished(spark: SparkSession, wh: Warehouse, step: str) -> DataFrame | None:
-    return try_read_parquet(spark, wh.marker(step))
+    done = path_exists(spark, f"{wh.marker(step)}/_SUCCESS")
+    return spark.read.parquet(wh.marker(step)) if done else None
 
 
 def _finish(spark: SparkSession, wh: Warehouse, step: str, report: DataFrame) -> DataFrame:
@@ -111,13 +120,17 @@ def _finish(spark: SparkSession, wh: Warehouse, step: str, report: DataFrame) ->
     return spark.read.parquet(wh.marker(step))
 
 
-def _run_number(spark: SparkSession, wh: Warehouse, resume: bool) -> int:
-    """The number of the run to continue, or else of a new one.  Markers of earlier
-    runs stay, as a record."""
-    number = 1
-    while path_exists(spark, wh.marker(f"run-{number}/{LAST_STEP if resume else FIRST_STEP}")):
-        number += 1
-    return number
+def _begin_run(spark: SparkSession, wh: Warehouse, sources: str, resume: bool) -> int:
+    """The number of the last run, if it stopped early over the same sources and is to be
+    resumed, or else of a new one.  Markers of earlier runs stay, as a record."""
+    last = 0
+    while path_exists(spark, f"{wh.marker(f'run-{last + 1}/sources')}/_SUCCESS"):
+        last += 1
+    if last and resume and not path_exists(spark, f"{wh.marker(f'run-{last}/{LAST_STEP}')}/_SUCCESS"):
+        if spark.read.parquet(wh.marker(f"run-{last}/sources")).first()["fingerprint"] == sources:
+            return last
+    _finish(spark, wh, f"run-{last + 1}/sources", spark.createDataFrame([(sources,)], "fingerprint string"))
+    return last + 1
 
 
 # -- steps ----------------------------------------------------------------------
@@ -136,9 +149,7 @@ def bronze_snapshot(
     or write error stops the step; tables already copied stay."""
     rows = []
     for t in tables:
-        seen = Observation()
-        overwrite_parquet(read_table(t).observe(seen, F.count(F.lit(1)).alias("rows")), wh.path("bronze", t))
-        rows.append((t, int(seen.get["rows"])))
+        rows.append((t, replace_published(read_table(t), wh.folder("bronze", t))))
         log.info("bronze %s: %d rows", t, rows[-1][1])
     return spark.createDataFrame(rows, BRONZE_REPORT)
 
@@ -217,18 +228,17 @@ def gold_refresh(spark: SparkSession, wh: Warehouse, on_publish: PublishHook | N
     return spark.createDataFrame(rows, BRONZE_REPORT)
 
 
-def read_gold(spark: SparkSession, wh: Warehouse, from_database: bool = False) -> dict[str, DataFrame]:
-    """The four published Gold tables, from Parquet or from the database copy; a
-    missing table raises, as a dashboard read would fail."""
+def read_gold(spark: SparkSession, wh: Warehouse, from_database: bool = False) -> dict[str, DataFrame | None]:
+    """The four published Gold tables, from Parquet or from the database copy; None for a
+    table that was never published."""
     if from_database:
         return {t: jdbc.read(spark, wh.database_url, wh.db_table("gold", t)) for t in GOLD_TABLES}
-    return {t: spark.read.parquet(wh.path("gold", t)) for t in GOLD_TABLES}
+    return {t: try_read_parquet(spark, wh.path("gold", t)) for t in GOLD_TABLES}
 
 
 def output_validation(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Count the Gold tables as stored; fail on a missing or empty one."""
-    stored = {t: try_read_parquet(spark, wh.path("gold", t)) for t in GOLD_TABLES}
-    return gate(count_report(spark, stored), "output validation")
+    return gate(count_report(spark, read_gold(spark, wh)), "output validation")
 
 
 FULL_REPORT = "layer string, table_name string, row_count bigint"
@@ -244,9 +254,10 @@ def full_refresh(
     """Sources -> Bronze -> Silver -> Gold -> validation, stopping at the first
     failed step.  Returns (layer, table_name, row_count) for the 15 published
     tables.  With ``resume``, a run continues the last one over the same root if
-    that stopped early, skipping its finished steps; after a complete run every step
-    runs anew."""
-    number = _run_number(spark, wh, resume)
+    that stopped early and the sources' files are still the same, skipping its finished
+    steps; otherwise every step runs anew."""
+    there = [p for t in SOURCE_TABLES if path_exists(spark, p := table_path(source_dir, t))]
+    number = _begin_run(spark, wh, files_fingerprint(spark, *there) if there else "", resume)
 
     def step(name: str, run: Callable[[], DataFrame]) -> DataFrame:
         name = f"run-{number}/{name}"
@@ -271,7 +282,7 @@ def full_refresh(
 def published_tables(spark: SparkSession, wh: Warehouse) -> dict[tuple[str, str], DataFrame]:
     """Every table a full refresh publishes, read back from Parquet."""
     out = {}
-    for layer, tables in (("bronze", SOURCE_TABLES), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
+    for layer, tables in LAYERS.items():
         for t in tables:
             out[(layer, t)] = spark.read.parquet(wh.path(layer, t))
     return out

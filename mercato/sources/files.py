@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.sources.schemas import source_schema
@@ -52,6 +52,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def files_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, lengths and modification times of all files below ``paths``.
+    It changes when a file is written, replaced or removed; contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    row = F.xxhash64("path", "length", "modificationTime")
+    found = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(row), F.sum(row.cast("decimal(38,0)"))).first()
+    return "-".join(str(x or 0) for x in found)
+
+
 def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when it does not exist."""
     if not path_exists(spark, path):
@@ -67,6 +76,31 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+#: Folder in which a published table keeps its rows.
+_CURRENT = ("copy", "current")
+
+
+def published_path(folder: str) -> str:
+    """Where the rows of the table that ``replace_published`` keeps in ``folder`` lie."""
+    return f"{folder}/{'='.join(_CURRENT)}"
+
+
+def replace_published(df: DataFrame, folder: str) -> int:
+    """Replace a published table only once all new rows are written; returns their number.
+
+    The rows form one partition of ``folder``, which Spark writes aside and exchanges when
+    the write succeeds.  If it fails half-way, readers keep the old copy."""
+    seen = Observation()
+    column, value = _CURRENT
+    rows = df.observe(seen, F.count(F.lit(1)).alias("rows")).withColumn(column, F.lit(value))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(folder)
+    count = int(seen.get["rows"])
+    if not count:
+        # A partition without rows is not written, so the old one would stay.
+        overwrite_parquet(df, published_path(folder))
+    return count
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -165,8 +199,6 @@ def _has_rows(spark: SparkSession, path: str) -> bool:
 def _write_counted(df: DataFrame, path: str) -> int:
     """Write ``df`` to ``path`` (replacing it) and return the rows written,
     counted during the write."""
-    from pyspark.sql import Observation
-
     seen = Observation()
     overwrite_parquet(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
     return int(seen.get["rows"])

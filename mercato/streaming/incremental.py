@@ -24,7 +24,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.sources.files import path_exists, try_read_parquet
+from mercato.sources.files import path_exists, published_path, replace_published, try_read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -46,10 +46,6 @@ def _previous_state(spark: SparkSession, out_dir: str, batch_id: int) -> DataFra
     return None
 
 
-def published_path(out_dir: str) -> str:
-    return f"{out_dir}/published"
-
-
 def run_incremental(
     stream: DataFrame,
     contribute: Contribute,
@@ -71,7 +67,7 @@ def run_incremental(
         merged = combine(part if previous is None else previous.unionByName(part))
         merged.write.mode("overwrite").parquet(state_path(out_dir, batch_id))
         state = spark.read.parquet(state_path(out_dir, batch_id))
-        publish(state).write.mode("overwrite").parquet(published_path(out_dir))
+        replace_published(publish(state), f"{out_dir}/published")
         log.info("%s: batch %d published", name, batch_id)
 
     # no fixed query name: two runs of the same job may be active at once
@@ -84,7 +80,7 @@ def run_incremental(
 
 
 def read_published(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    return try_read_parquet(spark, published_path(out_dir))
+    return try_read_parquet(spark, published_path(f"{out_dir}/published"))
 
 
 def file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:

@@ -27,7 +27,7 @@ from mercato.functions.timestamps import day_difference, parse_time_text
 from mercato.operators.rollups import payment_rollup, review_rollup
 from mercato.plans.customers import best_versions, customers_deduplicated, merge_best_versions, unpack_versions
 from mercato.plans.silver import ORDERS_ENRICHED_COLUMNS
-from mercato.sources.files import path_exists
+from mercato.sources.files import path_exists, published_path, replace_published
 
 log = logging.getLogger(__name__)
 
@@ -83,20 +83,24 @@ def merge_order_batches(
     batch.  Returns the published table."""
     spark = customers.sparkSession
     start = last_complete_batch(spark, out_dir, len(batches)) + 1
+
+    def publish(k: int) -> None:
+        current = unpack_versions(spark.read.parquet(_state_path(out_dir, k)))
+        replace_published(enrich_current_orders(current, customers, payments, reviews), f"{out_dir}/orders_enriched")
+
     if start:
         log.info("resuming after batch %d", start - 1)
+        # The earlier run may have stopped between writing the state and publishing it.
+        publish(start - 1)
     for k in range(start, len(batches)):
         part = best_versions(batches[k])
         state = part if k == 0 else merge_best_versions(spark.read.parquet(_state_path(out_dir, k - 1)), part)
         state.write.mode("overwrite").parquet(_state_path(out_dir, k))
-        current = unpack_versions(spark.read.parquet(_state_path(out_dir, k)))
-        enrich_current_orders(current, customers, payments, reviews).write.mode("overwrite").parquet(
-            f"{out_dir}/orders_enriched"
-        )
+        publish(k)
         log.info("merged batch %d", k)
         if after_batch:
             after_batch(k)
-    return spark.read.parquet(f"{out_dir}/orders_enriched")
+    return spark.read.parquet(published_path(f"{out_dir}/orders_enriched"))
 
 
 def rebuilt_orders_enriched(orders: DataFrame, customers: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from mercato.operators.checksums import same_multiset
 from mercato.plans import gold, refresh
 from mercato.plans.refresh import EmptyResult, Warehouse
 from mercato.sources import jdbc
+from mercato.sources.files import published_path, replace_published
 from tests.support import assert_same_rows, duck_for
 
 
@@ -111,3 +112,37 @@ def test_second_refresh_publishes_changed_sources(spark, sf001, odd_dir, tmp_pat
         if r["layer"] == "bronze":
             assert r["row_count"] == spark.read.parquet(f"{odd_dir}/{r['table_name']}.parquet").count()
         assert r["row_count"] == spark.read.parquet(wh.path(r["layer"], r["table_name"])).count()
+
+
+def test_stopped_refresh_over_other_sources_leaves_nothing(spark, sf001, odd_dir, tmp_path):
+    clean, wh = _wh(tmp_path, "clean"), _wh(tmp_path, "changed")
+    refresh.full_refresh(spark, odd_dir, clean)
+
+    def stop(layer, table):
+        raise InterruptedError(table)
+
+    with pytest.raises(InterruptedError):
+        refresh.full_refresh(spark, sf001, wh, on_publish=stop)
+    refresh.full_refresh(spark, odd_dir, wh)
+    expected = refresh.published_tables(spark, clean)
+    for key, table in refresh.published_tables(spark, wh).items():
+        assert same_multiset(table, expected[key]), key
+        if key[0] != "bronze":
+            assert jdbc.read(spark, wh.database_url, wh.db_table(*key)).count() == expected[key].count(), key
+    # The first sources again: the run that stopped over them must not go on.
+    report = refresh.full_refresh(spark, sf001, wh).collect()
+    assert next(r.row_count for r in report if r.table_name == "shop_orders") == spark.read.parquet(f"{sf001}/shop_orders.parquet").count()
+
+
+def test_failed_write_leaves_the_old_copy(spark, tmp_path):
+    folder = str(tmp_path / "table")
+    assert replace_published(spark.range(100), folder) == 100
+    failing = spark.range(0, 1000, 1, 4).select(F.when(F.col("id") < 900, F.col("id")).otherwise(F.raise_error(F.lit("stop")).cast("long")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        replace_published(failing, folder)
+    assert spark.read.parquet(published_path(folder)).count() == 100
+    assert replace_published(spark.range(7), folder) == 7
+    assert spark.read.parquet(published_path(folder)).columns == ["id"]
+    assert spark.read.parquet(published_path(folder)).count() == 7
+    assert replace_published(spark.range(0), folder) == 0
+    assert spark.read.parquet(published_path(folder)).count() == 0
