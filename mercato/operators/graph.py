@@ -21,12 +21,16 @@ from mercato.session import ensure_checkpoint_dir
 log = logging.getLogger(__name__)
 
 
+#: Rows of an intermediate table for each of its partitions.
+_PARTITION_ROWS = 100_000
+
+
 def settled(df: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint a table and count its rows; a small table ends in few partitions, so
     that later steps don't spread a handful of rows over thousands of tasks."""
     df = df.checkpoint(eager=True)
     rows = df.count()
-    return df.coalesce(rows // 100_000 + 1), rows
+    return df.coalesce(rows // _PARTITION_ROWS + 1), rows
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(edges.sparkSession)
     a, b = (F.col(f"`{c}`") for c in edges.columns)
     pairs = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
-    pairs, _ = settled(pairs.distinct())
+    pairs, rows = settled(pairs.distinct())
     before, step = None, 0
     while True:
         state = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "component"))).first()
@@ -46,18 +50,21 @@ def component_labels(edges: DataFrame) -> DataFrame:
             return pairs
         before, step = state, step + 1
         log.info("components step %d: %d edges", step, state[0])
-        both = pairs.union(pairs.select("component", "node"))
+        # No union and, after joins, one partition again: a small graph is never shuffled.
+        both = pairs.select(F.inline(F.array(F.struct("node", "component"), F.struct(F.col("component").alias("node"), F.col("node").alias("component")))))
         lowest = both.groupBy("node").agg(F.min("component").alias("_low"))
         large = (
             both.where("component > node")
             .join(lowest, "node")
             .select(F.col("component").alias("node"), F.least("node", "_low").alias("component"))
         )
+        large = large.coalesce(1) if rows < _PARTITION_ROWS else large
         lowest = large.groupBy("node").agg(F.min("component").alias("_low"))
         small = large.join(lowest, "node").select(
             F.explode(F.array("node", "component")).alias("node"), F.col("_low").alias("component")
         )
-        pairs, _ = settled(small.where("node != component").distinct())
+        small = small.coalesce(1) if rows < _PARTITION_ROWS else small
+        pairs, rows = settled(small.where("node != component").distinct())
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
