@@ -104,7 +104,7 @@ def _frequency_levels(docs: DataFrame, ngram: int) -> np.ndarray:
 
     levels = np.zeros(1 << bits, np.uint8)
     counted = docs.select("text").mapInArrow(count, "part bigint, hits bigint, steps binary")
-    for row in counted.groupBy("part").applyInArrow(add, "part bigint, levels binary").toLocalIterator():
+    for row in counted.groupBy("part").applyInArrow(add, "part bigint, levels binary").collect():
         levels[row["part"] << 16 : row["part"] + 1 << 16] = np.frombuffer(row["levels"], np.uint8)
     return levels - np.minimum(levels, np.uint8(np.median(levels)))
 
