@@ -180,7 +180,7 @@ FROM d JOIN m ON m.z = d.geolocation_zip_code_prefix AND m.rn = 1
 GROUP BY geolocation_zip_code_prefix
 """
 
-_SELLER_LOCATIONS_SQL = """
+SELLER_LOCATIONS_SQL = """
 sl AS (
     SELECT seller_id, st AS seller_state, zip AS seller_zip FROM (
         SELECT seller_id, st, zip, row_number() OVER (PARTITION BY seller_id ORDER BY st NULLS LAST, zip NULLS LAST) AS rn
@@ -204,7 +204,7 @@ ol AS (
 
 
 STATE_FLOW_MATRIX_SQL = f"""
-WITH {_order_locations_sql()}, {_SELLER_LOCATIONS_SQL}
+WITH {_order_locations_sql()}, {SELLER_LOCATIONS_SQL}
 SELECT sl.seller_state, ol.customer_state, count(*) AS items, sum(i.price)::DECIMAL(38,2) AS revenue,
        sum(i.freight_value)::DECIMAL(38,2) AS freight,
        coalesce(sl.seller_state = ol.customer_state, false) AS same_state
@@ -213,7 +213,7 @@ GROUP BY sl.seller_state, ol.customer_state
 """
 
 CUSTOMER_SELLER_DISTANCE_SQL = f"""
-WITH {_order_locations_sql()}, {_SELLER_LOCATIONS_SQL},
+WITH {_order_locations_sql()}, {SELLER_LOCATIONS_SQL},
 zc AS ({ZIP_CENTROIDS_SQL}),
 j AS (
     SELECT ol.customer_state, i.freight_value,
