@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mercato.sources.tables import table_path
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 
 #: Lower-cases A-Z and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
