@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from mercato.plans import buyers, bundles, drilldown
+from mercato.plans import bundles, buyers, drilldown, open_orders, seller_history
 from mercato.plans.customers import person_orders
 from mercato.sources.tables import read_sources
 from tests.support import assert_same_rows, duck_for
@@ -56,3 +56,14 @@ def test_sets_of_any_size(spark):
     found = bundles.product_sets(orders, customers, items).collect()
     assert {tuple(r["products"]): r["buyers"] for r in found} == _sets_by_enumeration(baskets.values())
     assert bundles.product_sets(orders, customers, items.limit(0)).collect() == []
+
+
+def test_empty_tables_give_empty_results(spark, sf001):
+    t = {k: v.limit(0) for k, v in read_sources(spark, sf001, "shop_orders", "customers", "order_items", "order_reviews", "sellers").items()}
+    orders, customers, items, reviews, sellers = t.values()
+    products = spark.createDataFrame([], "product_id string, product_category_name_english string")
+    assert open_orders.open_orders_per_day(orders, customers).isEmpty()
+    assert open_orders.delivery_time_curves(orders, customers, items, sellers).isEmpty()
+    assert seller_history.seller_score_at_purchase(orders, items, reviews).isEmpty()
+    assert buyers.buyers_in_periods(buyers.daily_buyers(orders, customers), [1, 7]).isEmpty()
+    assert drilldown.revenue_drilldown(orders, customers, items, products).isEmpty()
