@@ -44,7 +44,7 @@ _COUNTER_TEXT = 64
 _MOST_COUNTERS_LOG2 = 26
 
 #: N-grams that a task holds before it hands their counters on.
-_HELD = 1 << 23
+_HELD = 1 << 20
 
 #: Pairs for which the text that they have in common travels once.
 _SHARE = 500
@@ -74,9 +74,12 @@ def _frequency_levels(docs: DataFrame, ngram: int) -> np.ndarray:
 
     def packed(found: list[np.ndarray]) -> pa.RecordBatch:
         """One row for each 65,536 counters: the steps between those that were hit, in order."""
-        hit = np.sort(np.concatenate(found))
-        parts, first = np.unique(hit >> np.uint32(16), return_index=True)
-        low = np.split((hit & np.uint32(0xFFFF)).astype(np.uint16), first[1:]) if len(parts) else []
+        hit = np.concatenate(found)
+        hit.sort()
+        part = (hit >> np.uint32(16)).astype(np.uint16)
+        first = np.flatnonzero(np.append(len(part) > 0, part[1:] != part[:-1])[: len(part)])
+        parts = part[first]
+        low = np.split(hit.astype(np.uint16), first[1:]) if len(parts) else []
         rows = [pa.Codec("zstd", 1).compress(np.diff(x, prepend=np.uint16(0)).tobytes(), asbytes=True) for x in low]
         sizes = [len(x) for x in low]
         return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(rows, pa.binary())], ["part", "hits", "steps"])
