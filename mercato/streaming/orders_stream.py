@@ -17,6 +17,7 @@ from mercato.functions.numbers import mean_half_away
 from mercato.functions.timestamps import parse_time_text, seconds_between
 from mercato.plans.silver import orders_enriched
 from mercato.session import ensure_checkpoint_dir
+from mercato.sources.files import replace_published
 from mercato.sources.schemas import source_schema
 from mercato.streaming.incremental import file_stream, read_published, run_incremental
 
@@ -160,7 +161,7 @@ def stream_daily_with_watermark(
         latest = updates.groupBy("purchase_date").agg(
             F.max_by(F.struct("rows", "orders"), "batch_id").alias("_t")
         )
-        latest.select("purchase_date", "_t.rows", "_t.orders").write.mode("overwrite").parquet(f"{out_dir}/published")
+        replace_published(latest.select("purchase_date", "_t.rows", "_t.orders"), f"{out_dir}/published")
 
     query = (
         daily.writeStream.outputMode("update")
