@@ -14,7 +14,8 @@ batch and never reads a file twice or skips one.
 
 After each batch the published table ``<out>/published`` is rebuilt from the
 state with the same logic as the static marts, so a late row for an old date or
-order simply changes the affected groups.
+order simply changes the affected groups.  The state has one row per key, so
+``publish`` need not merge it again.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def run_incremental(
         part = contribute(batch)
         previous = _previous_state(spark, out_dir, batch_id)
         merged = combine(part if previous is None else previous.unionByName(part))
-        merged.write.mode("overwrite").parquet(state_path(out_dir, batch_id))
+        merged.write.mode("overwrite").option("compression", "zstd").parquet(state_path(out_dir, batch_id))
         state = spark.read.parquet(state_path(out_dir, batch_id))
         replace_published(publish(state), f"{out_dir}/published")
         log.info("%s: batch %d published", name, batch_id)

@@ -26,14 +26,22 @@ _EPOCH = dt.datetime(1970, 1, 1)
 
 def review_version_key() -> F.Column:
     """The current review of an order has the greatest key: latest parsed answer,
-    then latest parsed creation, then greatest review id, score, title and
-    message; NULL always loses."""
+    then latest parsed creation, then greatest review id, score, title, message and
+    raw times; NULL always loses.  The key holds all columns of the review but its order id."""
 
     def secs(c: str) -> F.Column:
         return seconds_between(F.lit(_EPOCH).cast("timestamp_ntz"), parse_time_text(c))
 
     parts = [secs("review_answer_timestamp"), secs("review_creation_date")] + [
-        F.col(c) for c in ("review_id", "review_score", "review_comment_title", "review_comment_message")
+        F.col(c)
+        for c in (
+            "review_id",
+            "review_score",
+            "review_comment_title",
+            "review_comment_message",
+            "review_answer_timestamp",
+            "review_creation_date",
+        )
     ]
     key = []
     for p in parts:
@@ -42,33 +50,32 @@ def review_version_key() -> F.Column:
 
 
 def latest_review_contribution(reviews: DataFrame) -> DataFrame:
-    """Per order id (NULL skipped): the best review of these rows, its key, and the
+    """Per order id (NULL skipped): the key of the best review of these rows, and the
     rows seen."""
-    payload = F.struct(*[F.col(c) for c in REVIEW_COLUMNS])
     return (
         reviews.where(F.col("order_id").isNotNull())
-        .select("order_id", payload.alias("_r"), review_version_key().alias("_key"))
+        .select("order_id", review_version_key().alias("_key"))
         .groupBy("order_id")
-        .agg(F.max_by("_r", "_key").alias("_r"), F.max("_key").alias("_key"), F.count(F.lit(1)).alias("reviews"))
+        .agg(F.max("_key").alias("_key"), F.count(F.lit(1)).alias("reviews"))
     )
 
 
 def combine_latest_reviews(contributions: DataFrame) -> DataFrame:
-    """Merge contributions into one row per order id (best review, its key, rows)."""
+    """Merge contributions into one row per order id (the best review's key, rows)."""
     return contributions.groupBy("order_id").agg(
-        F.max_by("_r", "_key").alias("_r"), F.max("_key").alias("_key"), F.sum("reviews").cast("long").alias("reviews")
+        F.max("_key").alias("_key"), F.sum("reviews").cast("long").alias("reviews")
     )
 
 
-def latest_review_from_contributions(contributions: DataFrame) -> DataFrame:
-    merged = combine_latest_reviews(contributions)
-    ordered = ["order_id"] + [c for c in REVIEW_COLUMNS if c != "order_id"]
-    return merged.select(*[F.col(f"_r.{c}").alias(c) for c in ordered], "reviews")
+def unpack_latest_reviews(per_order: DataFrame) -> DataFrame:
+    """The columns of each order's best review, from one contribution per order id."""
+    stored = [F.col(f"_key.{c}").alias(c) for c in REVIEW_COLUMNS if c != "order_id"]
+    return per_order.select("order_id", *stored, "reviews")
 
 
 def latest_review_per_order(reviews: DataFrame) -> DataFrame:
     """The batch result over a whole review table."""
-    return latest_review_from_contributions(latest_review_contribution(reviews))
+    return unpack_latest_reviews(latest_review_contribution(reviews))
 
 
 def stream_latest_reviews(spark: SparkSession, reviews_folder: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -79,7 +86,7 @@ def stream_latest_reviews(spark: SparkSession, reviews_folder: str, out_dir: str
         stream,
         latest_review_contribution,
         combine_latest_reviews,
-        latest_review_from_contributions,
+        unpack_latest_reviews,
         out_dir,
         checkpoint_dir,
         "latest_reviews",
