@@ -109,14 +109,13 @@ def combine_scores(contributions: DataFrame) -> DataFrame:
 
 
 def seller_satisfaction_from_scores(
-    scores: DataFrame, orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame
+    scores: DataFrame, silver: DataFrame, items: DataFrame, sellers: DataFrame
 ) -> DataFrame:
-    """Seller satisfaction with each order's mean score taken from accumulated
-    (order, score sum, score rows) contributions."""
-    per_order = scores.groupBy("order_id").agg(F.sum("score_sum").alias("_s"), F.sum("score_rows").alias("_n"))
-    means = per_order.where(F.col("_n") > 0).select("order_id", (F.col("_s") / F.col("_n")).alias("review_score"))
-    silver = orders_enriched(orders, customers, None, None).drop("review_score").join(means, on="order_id", how="left")
-    return seller_satisfaction(silver, items, sellers)
+    """Seller satisfaction with the mean score of each order of ``silver`` taken from one
+    (order, score sum, score rows) row per order."""
+    scored = scores.where(F.col("score_rows") > 0)
+    means = scored.select("order_id", (F.col("score_sum") / F.col("score_rows")).alias("review_score"))
+    return seller_satisfaction(silver.join(means, on="order_id", how="left"), items, sellers)
 
 
 def stream_seller_satisfaction(
@@ -129,10 +128,12 @@ def stream_seller_satisfaction(
     checkpoint_dir: str,
 ) -> DataFrame:
     """Keep seller satisfaction current while reviews stream in; the other tables
-    are complete beforehand and fixed once per run."""
+    are complete beforehand, so what they contribute is computed once per run."""
     spark = orders.sparkSession
     ensure_checkpoint_dir(spark)
-    fixed = [df.checkpoint(eager=True) for df in (orders, customers, items, sellers)]
+    silver = orders_enriched(orders, customers, None, None).select("order_id")
+    sold = items.select("order_id", "seller_id")
+    fixed = [df.checkpoint(eager=True) for df in (silver, sold, sellers)]
     stream = file_stream(spark, reviews_folder, source_schema("order_reviews"))
     run_incremental(
         stream,
