@@ -47,10 +47,10 @@ def combine_revenue(contributions: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_state_from_contributions(contributions: DataFrame) -> DataFrame:
-    """Revenue by state from any set of contributions: revenue, distinct orders
-    and the exact half-away-rounded mean payment per row."""
-    per_state = combine_revenue(contributions).groupBy("customer_state").agg(
+def revenue_by_state_from_orders(per_order: DataFrame) -> DataFrame:
+    """Revenue by state from one contribution per (customer_state, order_id): revenue,
+    distinct orders and the exact half-away-rounded mean payment per row."""
+    per_state = per_order.groupBy("customer_state").agg(
         F.sum("revenue").alias("_total"), F.count(F.lit(1)).alias("order_count"), F.sum("rows").alias("_rows")
     )
     return per_state.select(
@@ -74,7 +74,7 @@ def stream_revenue_by_state(
         stream,
         lambda b: revenue_contribution(b, cust, pays),
         combine_revenue,
-        revenue_by_state_from_contributions,
+        revenue_by_state_from_orders,
         out_dir,
         checkpoint_dir,
         "orders_revenue_by_state",
@@ -104,8 +104,9 @@ def combine_daily(contributions: DataFrame) -> DataFrame:
     )
 
 
-def daily_counts_from_contributions(contributions: DataFrame) -> DataFrame:
-    return combine_daily(contributions).groupBy("purchase_date").agg(
+def daily_counts_from_orders(per_order: DataFrame) -> DataFrame:
+    """Daily counts from one contribution per (purchase_date, order_id)."""
+    return per_order.groupBy("purchase_date").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("orders"),
         F.count_if("delivered").alias("delivered"),
@@ -114,7 +115,7 @@ def daily_counts_from_contributions(contributions: DataFrame) -> DataFrame:
 
 def daily_order_counts(orders: DataFrame) -> DataFrame:
     """The batch result over a whole order table (what the stream converges to)."""
-    return daily_counts_from_contributions(daily_contribution(orders))
+    return daily_counts_from_orders(daily_contribution(orders))
 
 
 def stream_daily_counts(spark, orders_folder: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -122,7 +123,7 @@ def stream_daily_counts(spark, orders_folder: str, out_dir: str, checkpoint_dir:
     any earlier date included; resumes from ``checkpoint_dir``."""
     stream = file_stream(spark, orders_folder, source_schema("shop_orders"))
     run_incremental(
-        stream, daily_contribution, combine_daily, daily_counts_from_contributions, out_dir, checkpoint_dir, "orders_daily_counts"
+        stream, daily_contribution, combine_daily, daily_counts_from_orders, out_dir, checkpoint_dir, "orders_daily_counts"
     )
     return read_published(spark, out_dir)
 
