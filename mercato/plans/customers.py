@@ -67,17 +67,17 @@ def order_version_key() -> F.Column:
 
 
 def best_versions(orders: DataFrame) -> DataFrame:
-    """Per order id: (order_id, _v = current version's columns, _key, versions).
+    """Per order id: (order_id, _key, versions).  The key of the current version holds all
+    its columns.
 
     The reduction is associative -- the best of several partial results is
     their best by ``_key``, versions add up -- so batches can be merged in any
     cut (see :func:`merge_best_versions`)."""
-    payload = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
     return (
         orders.where(F.col("order_id").isNotNull())
-        .select("order_id", payload.alias("_v"), order_version_key().alias("_key"))
+        .select("order_id", order_version_key().alias("_key"))
         .groupBy("order_id")
-        .agg(F.max_by("_v", "_key").alias("_v"), F.max("_key").alias("_key"), F.count(F.lit(1)).alias("versions"))
+        .agg(F.max("_key").alias("_key"), F.count(F.lit(1)).alias("versions"))
     )
 
 
@@ -87,7 +87,7 @@ def merge_best_versions(*parts: DataFrame) -> DataFrame:
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
     return stacked.groupBy("order_id").agg(
-        F.max_by("_v", "_key").alias("_v"), F.max("_key").alias("_key"), F.sum("versions").cast("long").alias("versions")
+        F.max("_key").alias("_key"), F.sum("versions").cast("long").alias("versions")
     )
 
 
@@ -98,7 +98,7 @@ def orders_current_version(orders: DataFrame) -> DataFrame:
 
 
 def unpack_versions(best: DataFrame) -> DataFrame:
-    return best.select(*[F.col(f"_v.{c}").alias(c) for c in ORDER_COLUMNS], "versions")
+    return best.select(*[F.col(f"_key.{c}").alias(c) for c in ORDER_COLUMNS], "versions")
 
 
 def person_orders(orders: DataFrame, customers: DataFrame, status: str | None = None) -> DataFrame:

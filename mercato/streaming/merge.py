@@ -12,7 +12,8 @@ State ``k`` is written to ``<out>/state/batch=<k>`` and is complete once its
 enriched table ``<out>/orders_enriched`` is rebuilt from the state after every
 batch: order columns from the current version, customer state and city from the
 de-duplicated customers, payment and review figures from their per-order
-roll-ups, times and delay parsed as in the Silver table.
+roll-ups, times and delay parsed as in the Silver table.  Customers and roll-ups are
+computed once per run, as only the orders change between batches.
 """
 
 from __future__ import annotations
@@ -27,16 +28,23 @@ from mercato.functions.timestamps import day_difference, parse_time_text
 from mercato.operators.rollups import payment_rollup, review_rollup
 from mercato.plans.customers import best_versions, customers_deduplicated, merge_best_versions, unpack_versions
 from mercato.plans.silver import ORDERS_ENRICHED_COLUMNS
+from mercato.session import ensure_checkpoint_dir
 from mercato.sources.files import path_exists, published_path, replace_published
 
 log = logging.getLogger(__name__)
 
 
-def enrich_current_orders(
-    current: DataFrame, customers: DataFrame, payments: DataFrame, reviews: DataFrame
-) -> DataFrame:
-    """The keyed Silver orders table from one current version per order."""
+def order_references(customers: DataFrame, payments: DataFrame, reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What orders are enriched with: the place of each customer id, and the payment and
+    review figures of each order id."""
     located = customers_deduplicated(customers).select("customer_id", "customer_state", "customer_city")
+    paid, rated = payment_rollup(payments).drop("payment_rows"), review_rollup(reviews).drop("review_rows")
+    return located, paid.join(rated, on="order_id", how="full")
+
+
+def enrich_current_orders(current: DataFrame, located: DataFrame, figures: DataFrame) -> DataFrame:
+    """The keyed Silver orders table from one current version per order and its
+    :func:`order_references`."""
     parsed = current.select(
         "order_id",
         "customer_id",
@@ -49,8 +57,7 @@ def enrich_current_orders(
     )
     return (
         parsed.join(located, on="customer_id", how="left")
-        .join(payment_rollup(payments).drop("payment_rows"), on="order_id", how="left")
-        .join(review_rollup(reviews).drop("review_rows"), on="order_id", how="left")
+        .join(figures, on="order_id", how="left")
         .select(*ORDERS_ENRICHED_COLUMNS)
     )
 
@@ -83,10 +90,12 @@ def merge_order_batches(
     batch.  Returns the published table."""
     spark = customers.sparkSession
     start = last_complete_batch(spark, out_dir, len(batches)) + 1
+    ensure_checkpoint_dir(spark)
+    references = [df.checkpoint(eager=True) for df in order_references(customers, payments, reviews)]
 
     def publish(k: int) -> None:
         current = unpack_versions(spark.read.parquet(_state_path(out_dir, k)))
-        replace_published(enrich_current_orders(current, customers, payments, reviews), f"{out_dir}/orders_enriched")
+        replace_published(enrich_current_orders(current, *references), f"{out_dir}/orders_enriched")
 
     if start:
         log.info("resuming after batch %d", start - 1)
@@ -95,7 +104,7 @@ def merge_order_batches(
     for k in range(start, len(batches)):
         part = best_versions(batches[k])
         state = part if k == 0 else merge_best_versions(spark.read.parquet(_state_path(out_dir, k - 1)), part)
-        state.write.mode("overwrite").parquet(_state_path(out_dir, k))
+        state.write.mode("overwrite").option("compression", "zstd").parquet(_state_path(out_dir, k))
         publish(k)
         log.info("merged batch %d", k)
         if after_batch:
@@ -105,4 +114,4 @@ def merge_order_batches(
 
 def rebuilt_orders_enriched(orders: DataFrame, customers: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """What the merged table equals: the same table built from scratch."""
-    return enrich_current_orders(unpack_versions(best_versions(orders)), customers, payments, reviews)
+    return enrich_current_orders(unpack_versions(best_versions(orders)), *order_references(customers, payments, reviews))
