@@ -72,7 +72,10 @@ def review_topics(
     topic = F.lit(None).cast("int")
     if words:
         rows = CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="features").transform(rows)
-        known = rows.where(F.arrays_overlap("words", F.lit(words)))
+        # Every pass of the fit reads the vectors, so words are looked up once before it.
+        has_word = F.exists("words", lambda w: w.isin(words)).alias("has_word")
+        rows = rows.select("review_score", "held_out", "features", has_word).checkpoint(eager=True)
+        known = rows.where("has_word")
         # Every pass reads all reviews; sampled passes would differ between runs.
         lda = LDA(k=topics, maxIter=passes, seed=17, optimizer="online", subsamplingRate=1.0)
         model = lda.fit(known.where("not held_out"))
