@@ -9,37 +9,39 @@ genuinely similar texts rather than everything sharing one common shingle.
 Candidates are checked with the exact Jaccard similarity of their shingle sets,
 so every returned pair meets the threshold.
 
-Words are exploded with their positions and shingles built with ``lead`` over
-each text's words; the MinHash values are then projected hash columns and
-per-text minima of a hash aggregation (generated code, no per-element lambdas),
-and candidates come from an equi-join on (band, signature).  Only texts in a
-candidate pair have their shingle sets gathered, for the exact check.  No Python
-runs per row.
+Each text's shingles are built within its own row.  Its MinHash values are projected
+hash columns and per-text minima of a hash aggregation (generated code), and
+candidates come from an equi-join on (band, signature).  Only texts in a candidate
+pair have their shingle sets compared, for the exact check.  No Python runs per row.
+
+A task holds the texts of its partition with all their MinHash values, so texts are
+dealt over more partitions the more there are, and a task's memory does not grow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.session import ensure_checkpoint_dir
 
 
+#: Most texts that one task hashes, on average.
+TEXTS_PER_TASK = 50_000
+
+
 def words_of(text: Column) -> Column:
     """Lower-cased words of a text, split on (Unicode) white space."""
     return F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: w != "")
 
 
 def text_shingles(texts: DataFrame, size: int = 3) -> DataFrame:
-    """Distinct (doc, shingle) rows from (doc, text): every run of ``size``
-    consecutive words of a text.  Words are exploded with their positions and the
-    following words taken with ``lead`` over each text's own words, so the work
-    per text is linear in its length."""
-    words = texts.select("doc", F.posexplode(words_of(F.col("text"))).alias("_pos", "_w"))
-    order = Window.partitionBy("doc").orderBy("_pos")
-    following = [F.lead("_w", k).over(order) for k in range(1, size)]
-    shingle = F.when(following[-1].isNotNull(), F.concat_ws(" ", F.col("_w"), *following))
-    return words.select("doc", shingle.alias("shingle")).where(F.col("shingle").isNotNull()).distinct()
+    """``texts`` (with a column ``text``) of at least ``size`` words, and with ``shingles``:
+    the distinct runs of ``size`` consecutive words of each."""
+    words = texts.withColumn("_words", words_of(F.col("text"))).where(F.size("_words") >= size)
+    starts = F.sequence(F.lit(1), F.size("_words") - (size - 1))
+    runs = F.transform(starts, lambda i: F.concat_ws(" ", F.slice("_words", i, size)))
+    return words.withColumn("shingles", F.array_distinct(runs)).drop("_words")
 
 
 def minhash_columns(shingle: Column, count: int) -> list[Column]:
@@ -66,18 +68,17 @@ def near_duplicate_pairs(
     """Unordered pairs (text_a < text_b) of distinct texts whose shingle sets
     have Jaccard similarity >= ``threshold``: (text_a, text_b, similarity)."""
     ensure_checkpoint_dir(texts.sparkSession)
+    given = texts.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull())
     # each distinct text gets a 128-bit content key, so joins and groupings move
     # two longs instead of whole texts
-    docs = (
-        texts.select(F.col(text_col).alias("text"))
-        .where(F.col("text").isNotNull())
-        .distinct()
-        .select(F.struct(F.xxhash64("text"), F.xxhash64(F.lit("doc"), "text")).alias("doc"), "text")
-    )
-    shingles = text_shingles(docs, shingle_size).checkpoint(eager=True)
+    key = F.struct(F.xxhash64("text"), F.xxhash64(F.lit("doc"), "text")).alias("doc")
+    tasks = given.count() // TEXTS_PER_TASK + 1
+    docs = given.distinct().select(key, "text").repartition(max(tasks, texts.sparkSession.sparkContext.defaultParallelism), "doc")
+    sets = text_shingles(docs, shingle_size).checkpoint(eager=True)
     hashes = bands * rows_per_band
     # one row per (doc, shingle): the hashes are plain projected columns and the
     # per-doc minima a hash aggregation, both inside whole-stage code generation
+    shingles = sets.select("doc", F.explode("shingles").alias("shingle"))
     per_shingle = shingles.select("doc", *minhash_columns(F.col("shingle"), hashes))
     signed = per_shingle.groupBy("doc").agg(*[F.min(f"_h{k}").alias(f"_m{k}") for k in range(hashes)])
     band_rows = F.array(
@@ -93,16 +94,8 @@ def near_duplicate_pairs(
     a = banded.select(F.col("doc").alias("doc_a"), "band", "sig")
     b = banded.select(F.col("doc").alias("doc_b"), "band", "sig")
     candidates = a.join(b, on=["band", "sig"]).where(F.col("doc_a") < F.col("doc_b")).select("doc_a", "doc_b").distinct()
-    # shingle sets only for docs that are in some candidate pair
-    involved = candidates.select(F.col("doc_a").alias("doc")).unionByName(candidates.select(F.col("doc_b").alias("doc")))
-    sets = (
-        shingles.join(involved.distinct(), on="doc", how="left_semi")
-        .groupBy("doc")
-        .agg(F.collect_set("shingle").alias("sh"))
-        .join(docs, on="doc")
-    )
-    sa = sets.select(F.col("doc").alias("doc_a"), F.col("text").alias("text_a"), F.col("sh").alias("sh_a"))
-    sb = sets.select(F.col("doc").alias("doc_b"), F.col("text").alias("text_b"), F.col("sh").alias("sh_b"))
+    sa = sets.select(F.col("doc").alias("doc_a"), F.col("text").alias("text_a"), F.col("shingles").alias("sh_a"))
+    sb = sets.select(F.col("doc").alias("doc_b"), F.col("text").alias("text_b"), F.col("shingles").alias("sh_b"))
     pairs = candidates.join(sa, on="doc_a").join(sb, on="doc_b")
     ordered = F.when(F.col("text_a") < F.col("text_b"), F.struct("text_a", "text_b")).otherwise(
         F.struct(F.col("text_b").alias("text_a"), F.col("text_a").alias("text_b"))

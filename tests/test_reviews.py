@@ -6,7 +6,7 @@ import itertools
 
 import pytest
 
-from mercato.operators.similarity import near_duplicate_pairs
+from mercato.operators.similarity import near_duplicate_pairs, text_shingles
 from mercato.plans import reviews
 from tests.support import assert_same_rows, duck_for
 
@@ -62,6 +62,15 @@ def test_near_duplicates_small_made_up_texts(spark):
         assert abs(got[k] - v) < 1e-12
 
 
+def test_shingles_are_built_within_each_text(spark):
+    """No task sorts or gathers the words of many texts."""
+    texts = spark.createDataFrame([(1, "A b  c d a b C"), (2, "a b"), (3, ""), (4, "x y z")], "doc int, text string")
+    found = text_shingles(texts)
+    assert {r.doc: r.shingles for r in found.collect()} == {1: ["a b c", "b c d", "c d a", "d a b"], 4: ["x y z"]}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Exchange", "Sort", "Window"))
+
+
 def test_near_duplicate_reviews_recall(spark, sf01):
     con = duck_for(sf01)
     texts = [r[0] for r in con.execute("SELECT DISTINCT review_comment_message FROM order_reviews").fetchall()]
