@@ -42,3 +42,14 @@ def test_stop_in_the_middle_loses_and_repeats_nothing(spark, sf001, tmp_path):
     query.stop()
     order_payments.start_matching(spark, *folders).awaitTermination()
     assert_same_rows(order_payments.read_matches(spark, folders[2]), duck_for(sf001), order_payments.ORDER_PAYMENT_MATCHES_SQL)
+
+
+def test_batches_save_only_changes_of_the_state(spark, sf001, tmp_path):
+    folders = [str(tmp_path / name) for name in ("orders", "payments", "out", "progress")]
+    for table, folder in zip(("shop_orders", "order_payments"), folders):
+        land(read_source(spark, sf001, table), folder, 1, range(1))
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    order_payments.start_matching(spark, *folders).awaitTermination()
+    assert list((tmp_path / "progress" / "state").rglob("*.changelog"))
+    assert spark.conf.get(setting) == before
