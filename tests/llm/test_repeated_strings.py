@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from mercato.llm import repeated_strings
@@ -50,3 +51,12 @@ def test_equals_every_string(spark, length, seed):
 
 def test_empty_table(spark):
     assert repeated_strings.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_grams_are_named_at_every_position():
+    data = np.tile(np.arange(250, dtype=np.uint8), 40)
+    pointers = repeated_strings.Pointers(data, 400)
+    assert [k for k, v in vars(pointers).items() if isinstance(v, np.ndarray)] == ["grams"]
+    start = np.array([0, 1, 250, 251])
+    names = pointers.run(start, start + 7)
+    assert names[0] == names[2] != names[1] == names[3]
